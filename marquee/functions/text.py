@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marquee.functions.unicode import nfkc_casefold
+
 
 def scrub_text(c: Column) -> Column:
     """Delete escape sequences, control whitespace and double quotes from a text cell.
@@ -40,16 +42,6 @@ def normalize_title(c: Column) -> Column:
     NFKC folding has no JVM built-in, so it runs as a vectorised pandas function over
     Arrow batches; the rest is native.
     """
-    folded = _nfkc_casefold(c)
+    folded = nfkc_casefold(c)
     collapsed = F.regexp_replace(folded, r"(?U)\s+", " ")
     return trim_whitespace(collapsed)
-
-
-def _nfkc_casefold(c: Column) -> Column:
-    import pandas as pd
-
-    @F.pandas_udf("string")
-    def nfkc_casefold(s: pd.Series) -> pd.Series:
-        return s.str.normalize("NFKC").str.casefold()
-
-    return nfkc_casefold(c)

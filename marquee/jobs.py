@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import loads, questions, reports
+from marquee.plans import catalogue, loads, quality, questions, ratings, reports
 from marquee.sources.layout import Delivery
 
 
@@ -81,3 +81,179 @@ def best_rated_in_years(
     spark: SparkSession, source_dir: str, lo: int = 1910, hi: int = 1919
 ) -> DataFrame:
     return questions.best_rated_in_years(best_rated_by_year(spark, source_dir), lo, hi)
+
+
+# Catalogue analyses -----------------------------------------------------------
+def movies_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.movies_per_genre(Delivery(source_dir).movies(spark))
+
+
+def genre_revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.genre_revenue_by_year(Delivery(source_dir).movies(spark))
+
+
+def top_keywords(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    return catalogue.top_keywords(Delivery(source_dir).keywords(spark), k)
+
+
+def director_filmography(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return catalogue.director_filmography(d.credits(spark), d.movies(spark))
+
+
+def director_genre_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return catalogue.director_genre_counts(d.credits(spark), d.movies(spark))
+
+
+def collection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.collection_summary(Delivery(source_dir).movies(spark))
+
+
+def company_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.company_revenue(Delivery(source_dir).movies(spark))
+
+
+def country_decade_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.country_decade_counts(Delivery(source_dir).movies(spark))
+
+
+def language_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.language_by_year(Delivery(source_dir).movies(spark))
+
+
+def genre_roi(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.genre_roi(Delivery(source_dir).movies(spark))
+
+
+def duplicate_titles_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.duplicate_titles_by_year(Delivery(source_dir).movies(spark))
+
+
+def director_collaboration_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue.director_collaboration_components(Delivery(source_dir).credits(spark))
+
+
+# Rating analyses --------------------------------------------------------------
+def movie_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.movie_rating_stats(Delivery(source_dir).ratings(spark))
+
+
+def top_rated_movies_min_votes(
+    spark: SparkSession, source_dir: str, k: int = 100, min_votes: int = 50
+) -> DataFrame:
+    d = Delivery(source_dir)
+    return ratings.top_rated_movies_min_votes(
+        d.ratings(spark), d.links(spark), d.movies(spark), k, min_votes
+    )
+
+
+def rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.rating_histogram(Delivery(source_dir).ratings(spark))
+
+
+def ratings_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.ratings_per_month(Delivery(source_dir).ratings(spark))
+
+
+def approx_distinct_users_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.approx_distinct_users_per_month(Delivery(source_dir).ratings(spark))
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.approx_distinct_raters_per_movie(Delivery(source_dir).ratings(spark))
+
+
+def user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.user_activity(Delivery(source_dir).ratings(spark))
+
+
+def latest_rating_per_user_movie(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.latest_rating_per_user_movie(Delivery(source_dir).ratings(spark))
+
+
+def movie_rating_trend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.movie_rating_trend_by_year(Delivery(source_dir).ratings(spark))
+
+
+def movie_rating_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.movie_rating_median(Delivery(source_dir).ratings(spark))
+
+
+def genre_mean_rating_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return ratings.genre_mean_rating_by_year(d.ratings(spark), d.links(spark), d.movies(spark))
+
+
+def median_rating_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return ratings.median_rating_per_genre(d.ratings(spark), d.links(spark), d.movies(spark))
+
+
+def director_mean_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return ratings.director_mean_rating(
+        d.ratings(spark), d.links(spark), d.movies(spark), d.credits(spark)
+    )
+
+
+def user_sessions(spark: SparkSession, source_dir: str, gap: int = 1800) -> DataFrame:
+    return ratings.user_sessions(Delivery(source_dir).ratings(spark), gap)
+
+
+def daily_trending_movies(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return ratings.daily_trending_movies(Delivery(source_dir).ratings(spark), k)
+
+
+def stratified_rating_sample(
+    spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    return ratings.stratified_rating_sample(Delivery(source_dir).ratings(spark), fraction, seed)
+
+
+# Data quality -----------------------------------------------------------------
+def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return quality.reconcile_counts(
+        d.raw_movies(spark), d.raw_keywords(spark), d.raw_credits(spark),
+        d.raw_links(spark), d.raw_ratings(spark),
+    )
+
+
+def reconcile_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return quality.reconcile_sums(d.raw_movies(spark), d.raw_ratings(spark))
+
+
+def nested_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return quality.nested_parse_failures(
+        d.raw_movies(spark), d.raw_keywords(spark), d.raw_credits(spark)
+    )
+
+
+def duplicate_movie_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_movie_ids(Delivery(source_dir).movies(spark))
+
+
+def unlinked_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return quality.unlinked_movies(d.movies(spark), d.links(spark))
+
+
+def orphan_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return quality.orphan_credits(d.credits(spark), d.movies(spark))
+
+
+def orphan_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(source_dir)
+    return ratings.orphan_ratings(d.ratings(spark), d.links(spark))
+
+
+def rating_value_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.rating_value_check(Delivery(source_dir).ratings(spark))
+
+
+def duplicate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.duplicate_ratings(Delivery(source_dir).ratings(spark))

@@ -84,12 +84,15 @@ def _typed_movie_columns(
     return typed, s
 
 
-def movie_rows(raw: DataFrame, parse: str = "literal") -> DataFrame:
+def movie_rows(
+    raw: DataFrame, parse: str = "literal", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed movie columns plus the refusal decision for every raw row.
 
     Adds ``_raw_id`` (the id cell as written), ``_reject_column`` (NULL when kept) and
-    ``_reject_reason``. ``parse='blind'`` repairs nested cells by turning every
-    apostrophe into a double quote, for comparison with loaders that do so.
+    ``_reject_reason``; ``carry`` names further input columns passed through unchanged.
+    ``parse='blind'`` repairs nested cells by turning every apostrophe into a double
+    quote, for comparison with loaders that do so.
     """
     typed, scrubbed = _typed_movie_columns(raw, parse)
     reject = F.when(typed["adult"].isNull(), F.lit("adult"))
@@ -117,6 +120,7 @@ def movie_rows(raw: DataFrame, parse: str = "literal") -> DataFrame:
         F.col("id").alias(RAW_ID),
         reject.alias(REJECT_COLUMN),
         reason.alias(REJECT_REASON),
+        *[F.col(c) for c in carry],
     )
 
 
@@ -142,20 +146,22 @@ def movie_load_rejects(raw: DataFrame) -> DataFrame:
     return refused_movies(movie_rows(raw))
 
 
-def load_keywords(raw: DataFrame) -> DataFrame:
+def load_keywords(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed keywords: ``id`` unchanged, ``keywords`` parsed as a list of (id, name)."""
     return raw.select(
         F.col("id").try_cast("bigint").alias("id"),
         parse_python_literal(F.col("keywords").cast("string"), schemas.ID_NAME).alias("keywords"),
+        *[F.col(c) for c in carry],
     )
 
 
-def load_credits(raw: DataFrame) -> DataFrame:
+def load_credits(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed credits: ``cast`` kept as JSON text, ``crew`` as (name, job) pairs."""
     return raw.select(
         python_literal_as_json_text(F.col("cast").cast("string")).alias("cast_json"),
         parse_python_literal(F.col("crew").cast("string"), schemas.CREW).alias("crew"),
         F.col("id").try_cast("bigint").alias("id"),
+        *[F.col(c) for c in carry],
     )
 
 
