@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import catalogue, loads, quality, questions, ratings, reports
+from marquee import schemas
+from marquee.plans import catalogue, loads, quality, questions, ratings, refresh, reports
+from marquee.session import new_work_dir
+from marquee.sources import sinks
 from marquee.sources.layout import Delivery
+from marquee.sources.publish import Warehouse
 
 
 # Loads ----------------------------------------------------------------------
@@ -257,3 +261,113 @@ def rating_value_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.duplicate_ratings(Delivery(source_dir).ratings(spark))
+
+
+# Publishing and export ----------------------------------------------------------
+def refresh_all(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the daily refresh into ``warehouse_dir`` (a fresh shared folder by default)."""
+    wh = Warehouse(warehouse_dir or new_work_dir(spark, "warehouse"))
+    tag = refresh.refresh_all(spark, Delivery(source_dir), wh)
+    return refresh.published_counts(spark, wh, tag)
+
+
+def load_audit_log(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the refresh and return its audit rows."""
+    wh = Warehouse(warehouse_dir or new_work_dir(spark, "warehouse"))
+    tag = refresh.refresh_all(spark, Delivery(source_dir), wh)
+    return refresh.audit_rows(spark, wh, tag)
+
+
+def export_movies_csv(
+    spark: SparkSession, source_dir: str, sep: str = ",", out_dir: str | None = None
+) -> DataFrame:
+    """Write the typed movies as delimited text and read the folder back."""
+    from pyspark.sql.types import StructType
+
+    path = out_dir or new_work_dir(spark, "movies_csv")
+    sinks.write_delimited(load_movies(spark, source_dir), path, sep)
+    return sinks.read_delimited(spark, path, StructType.fromDDL(schemas.MOVIES), sep)
+
+
+DERBY_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def export_ratings_jdbc(
+    spark: SparkSession,
+    source_dir: str,
+    url: str | None = None,
+    table: str = "ratings",
+    mode: str = "replace",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Bulk-write the typed ratings to a database table and read it back.
+
+    Without ``url`` the target is an embedded Derby database in the shared work folder,
+    which only this Spark process can open.
+    """
+    if url is None:
+        url = f"jdbc:derby:{new_work_dir(spark, 'ratings_db')};create=true"
+        properties = DERBY_DRIVER
+    sinks.write_jdbc(load_ratings(spark, source_dir), url, table, mode, properties)
+    return sinks.read_jdbc(spark, url, table, properties)
+
+
+# Streams ------------------------------------------------------------------------
+def _ratings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from marquee.streaming.ratings import rating_stream
+
+    return rating_stream(spark, source_dir, file_glob="user_ratings*")
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_work_dir(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from marquee.streaming import ratings as st
+
+    target, ck = _stream_dirs(spark, "stream_load_ratings")
+    st.stream_load(_ratings_stream(spark, source_dir), target, ck)
+    return spark.read.parquet(target)
+
+
+def stream_daily_rating_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from marquee.streaming import ratings as st
+
+    target, ck = _stream_dirs(spark, "stream_daily_counts")
+    st.daily_totals(_ratings_stream(spark, source_dir), target, ck)
+    return st.read_daily_totals(spark, target)
+
+
+def stream_movie_rating_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from marquee.streaming import ratings as st
+
+    target, ck = _stream_dirs(spark, "stream_movie_totals")
+    st.movie_totals(_ratings_stream(spark, source_dir), target, ck)
+    return st.read_movie_totals(spark, target)
+
+
+def stream_dedupe_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from marquee.streaming import ratings as st
+
+    target, ck = _stream_dirs(spark, "stream_dedupe")
+    st.dedupe_to_table(_ratings_stream(spark, source_dir), target, ck)
+    return st.read_deduped(spark, target)
+
+
+def stream_latest_rating_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    from marquee.sources.tables import read_keyed
+    from marquee.streaming import ratings as st
+
+    target, ck = _stream_dirs(spark, "stream_latest")
+    st.latest_upsert(_ratings_stream(spark, source_dir), target, ck)
+    return read_keyed(spark, target).select("userid", "movieid", "rating", "timestamp")
+
+
+def stream_hourly_counts_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    from marquee.streaming import ratings as st
+
+    target, ck = _stream_dirs(spark, "stream_hourly")
+    st.hourly_counts(_ratings_stream(spark, source_dir), target, ck)
+    return spark.read.parquet(target)

@@ -59,7 +59,7 @@ USER_ACTIVITY = f"""
 """
 
 RATINGS_PER_MONTH = f"""
-    select date_trunc('month', cast(make_timestamp("timestamp" * 1000000) as date)) as month,
+    select cast(date_trunc('month', make_timestamp("timestamp" * 1000000)) as date) as month,
            count(*) as "rows", count(distinct userid) as users, count(distinct movieid) as movies,
            cast(sum(rating) as double) / nullif(count(rating), 0) as mean_rating
     from ({TYPED_RATINGS}) group by 1

@@ -107,9 +107,14 @@ def read_csv_checked(
         F.col(CORRUPT),
         F.when(F.col(CORRUPT).isNotNull(), fields).alias("_fields"),
     )
-    over = F.coalesce(F.col("_fields") > len(columns), F.lit(False))
-    rows = tagged.where(~over).select(*columns)
+    # Spark refuses plans that read nothing but the corrupt-record column from a raw
+    # file (a bare count would); tying the test to the first parsed field keeps it in
+    # every plan built from this frame.
+    anchor = F.length(F.coalesce(F.col(columns[0]), F.lit(""))) >= 0
+    over = F.coalesce(F.col("_fields") > len(columns), F.lit(False)) & anchor
+    rows = tagged.where(~over | ~anchor).select(*columns)
     quarantined = tagged.where(over).select(
+        F.col(columns[0]).alias("first_field"),
         F.col(CORRUPT).alias("record"),
         F.col("_fields").alias("fields"),
         F.lit(len(columns)).alias("expected_fields"),
