@@ -371,3 +371,16 @@ def stream_hourly_counts_watermark(spark: SparkSession, source_dir: str) -> Data
     target, ck = _stream_dirs(spark, "stream_hourly")
     st.hourly_counts(_ratings_stream(spark, source_dir), target, ck)
     return spark.read.parquet(target)
+
+
+# Models ---------------------------------------------------------------------------
+def predict_held_out_ratings(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
+    from marquee.plans import recommend
+
+    return recommend.predict_held_out_ratings(load_ratings(spark, source_dir), seed=seed)
+
+
+def recommend_movies_per_user(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    from marquee.plans import recommend
+
+    return recommend.recommend_movies_per_user(load_ratings(spark, source_dir), k)
