@@ -384,3 +384,12 @@ def recommend_movies_per_user(spark: SparkSession, source_dir: str, k: int = 10)
     from marquee.plans import recommend
 
     return recommend.recommend_movies_per_user(load_ratings(spark, source_dir), k)
+
+
+# Pair statistics ----------------------------------------------------------------------
+def movie_pair_similarity(spark: SparkSession, source_dir: str, min_common: int = 20) -> DataFrame:
+    return ratings.movie_pair_similarity(load_ratings(spark, source_dir), min_common)
+
+
+def keyword_cooccurrence(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    return catalogue.keyword_cooccurrence(load_keywords(spark, source_dir), k)

@@ -231,3 +231,22 @@ def director_collaboration_components(credits: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(
         F.col("node").alias("directors"), "component", "size"
     )
+
+
+def keyword_cooccurrence(keywords: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` keyword-id pairs carried together by the most distinct movie ids."""
+    from marquee.operators.pairs import pair_statistics
+
+    carried = (
+        keywords.select("id", F.explode("keywords").alias("kw"))
+        .where(F.col("kw.id").isNotNull() & F.col("id").isNotNull())
+        .select("id", F.col("kw.id").alias("keyword_id"))
+        .distinct()
+    )
+    stats = pair_statistics(carried, "id", "keyword_id")
+    pairs = stats.select(
+        F.col("a").alias("keyword_a"), F.col("b").alias("keyword_b"), F.col("n").alias("movies")
+    )
+    return top_k(
+        pairs, [F.col("movies").desc(), F.col("keyword_a").asc(), F.col("keyword_b").asc()], k
+    )

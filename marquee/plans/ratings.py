@@ -292,3 +292,22 @@ def orphan_ratings(ratings: DataFrame, links: DataFrame) -> DataFrame:
     """Rated movieids without a link, with their number of rating rows."""
     counts = ratings.groupBy("movieid").agg(F.count(F.lit(1)).alias("rating_rows"))
     return counts.join(links.select("movieid"), "movieid", "left_anti")
+
+
+def movie_pair_similarity(ratings: DataFrame, min_common: int = 20) -> DataFrame:
+    """Cosine similarity of movie pairs over users with a current rating for both.
+
+    Norms are taken over the common users only. Pair sums come from blocked matrix
+    products (:func:`marquee.operators.pairs.pair_statistics`), never from joining each
+    user's ratings with themselves.
+    """
+    from marquee.operators.pairs import pair_statistics
+
+    current = latest_rating_per_user_movie(ratings).where(F.col("rating").isNotNull())
+    stats = pair_statistics(current, "userid", "movieid", "rating")
+    return stats.where(F.col("n") >= min_common).select(
+        F.col("a").cast("int").alias("movie_a"),
+        F.col("b").cast("int").alias("movie_b"),
+        F.col("n").alias("common_users"),
+        (F.col("dot") / F.sqrt(F.col("sq_a") * F.col("sq_b"))).alias("cosine"),
+    )
