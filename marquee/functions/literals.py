@@ -32,8 +32,17 @@ _UNESCAPED = r"(?<!\\)((?:\\\\)*+)"
 
 
 def _python_string_to_json(tok: Column) -> Column:
-    """Re-quote one Python string token (quotes included) as a JSON string."""
+    """Re-quote one Python string token (quotes included) as a JSON string.
+
+    Most strings hold no backslash and no double quote; they only swap their outer
+    quotes, and the escape rewrites run for the rest.
+    """
     inner = F.substring(tok, F.lit(2), F.length(tok) - F.lit(2))
+    plain = ~(inner.contains("\\") | inner.contains('"'))
+    return F.when(plain, F.concat(F.lit('"'), inner, F.lit('"'))).otherwise(_escaped_to_json(inner))
+
+
+def _escaped_to_json(inner: Column) -> Column:
     # \xNN is not JSON; \u00NN means the same code point.
     inner = F.regexp_replace(inner, _UNESCAPED + r"\\x([0-9a-fA-F]{2})", "$1\\\\u00$2")
     # \UNNNNNNNN inside the Basic Multilingual Plane becomes a JSON \uNNNN.

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def top_genre_of_year(genre_popularity: DataFrame, year: int = 2017) -> DataFrame:
     """Genres whose mean popularity in ``year`` equals that year's highest; all ties kept."""
     of_year = genre_popularity.where(F.col("year") == year)
-    best = of_year.agg(F.max("avg_popular")).scalar()
-    return of_year.where(F.col("avg_popular") == best)
+    # One year holds one row per genre name, so this window is small by construction.
+    best = F.max("avg_popular").over(Window.partitionBy("year"))
+    return of_year.withColumn("_best", best).where(F.col("avg_popular") == F.col("_best")).drop("_best")
 
 
 def _horror_totals(flags: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ USER_SESSIONS = f"""
                        then 0 else 1 end as is_start from r),
     numbered as (
         select *, sum(is_start) over (partition by userid order by ts
-                  rows between unbounded preceding and current row) as sid from marked)
+                  range between unbounded preceding and current row) as sid from marked)
     select userid, min(ts) as session_start, max(ts) as session_end, count(*) as "rows",
            count(distinct movieid) as movies
     from numbered group by userid, sid

@@ -23,6 +23,19 @@ RAW_NAMES = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a file arrives in fewer splits than that.
+
+    Nested-cell parsing costs far more than moving the raw text, so a small or
+    unsplittable file is shuffled round-robin before it is parsed. Large deliveries
+    already arrive in many splits and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class Delivery:
     """One delivery folder of raw catalogue files."""
@@ -36,13 +49,15 @@ class Delivery:
 
     # Raw tables -------------------------------------------------------------
     def raw_movies(self, spark: SparkSession) -> DataFrame:
-        return read_text_table(spark, self.path("movies"), schemas.RAW_MOVIE_COLUMNS, self.fmt)
+        return spread(
+            read_text_table(spark, self.path("movies"), schemas.RAW_MOVIE_COLUMNS, self.fmt)
+        )
 
     def raw_credits(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path("credits"), self.fmt)
+        return spread(read_table(spark, self.path("credits"), self.fmt))
 
     def raw_keywords(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path("keywords"), self.fmt)
+        return spread(read_table(spark, self.path("keywords"), self.fmt))
 
     def raw_links(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path("links"), self.fmt)
