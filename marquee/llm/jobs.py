@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import sentencepiece_fst, simhash, substring_dedup, token_counts, toxicity
+from marquee.llm import (
+    decontamination,
+    kneser_ney,
+    sentencepiece_fst,
+    simhash,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    vector_join,
+    warc,
+)
 from marquee.llm.blocks import SPACES, read_table
+from marquee.session import new_work_dir
 
 
 def tokenizer(name: str) -> str:
@@ -57,3 +69,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.remove_repeats(docs).select(
         "row.doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; the model is counted outside fold 1."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = kneser_ney.count(docs.where(F.coalesce(fold(), F.lit(0)) != 1))
+    held_out = (F.coalesce(fold(), F.lit(0)) == 1).alias("held_out")
+    return kneser_ney.score(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, equal payloads once, and read the records back."""
+    archive = new_work_dir(spark, "archives")
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    index = warc.write_archives(read_table(spark, folder, "pages"), archive, date)
+    return warc.read_archives(index).drop("payload")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return vector_join.near_duplicates(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that occur in the documents."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -53,14 +53,20 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fingerprint) for each row; the fingerprint is a signed 64-bit integer."""
+    """(doc_id, digest, fingerprint) for each row.
+
+    The fingerprint is a signed 64-bit integer; digest is Spark's 32-bit hash of the text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
-            found = [fingerprint(t, shingle) for t in raw_bytes(batch, "text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            found = pa.array([fingerprint(t, shingle) for t in raw_bytes(batch, "text")], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("digest"), found], ["doc_id", "digest", "fingerprint"]
+            )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("digest"), "text")
+    return rows.mapInArrow(run, "doc_id long, digest int, fingerprint long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -171,17 +177,43 @@ def links(codes: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
     return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_links(max_bits), "a long, b long")
 
 
+def _classes(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component, first) for each fingerprint; first is its least doc_id."""
+    codes = prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first")).checkpoint()
+    label = connected_components(codes.select(F.col("code").alias("node")), links(codes, max_bits))
+    return codes.join(label.withColumnRenamed("node", "code"), "code").withColumnRenamed("code", "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint as 16 hex digits, component_id) for each row of ``docs``.
 
     component_id is the least doc_id among all documents that links lead to.
     """
     prints = fingerprints(docs, shingle).checkpoint()
-    codes = prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first")).checkpoint()
-    label = connected_components(codes.select(F.col("code").alias("node")), links(codes, max_bits))
-    classes = codes.join(label.withColumnRenamed("node", "code"), "code")
+    classes = _classes(prints, max_bits)
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = classes.join(names, "component").select(F.col("code").alias("fingerprint"), "component_id")
+    named = classes.join(names, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each group; the least id stays."""
+    prints = fingerprints(docs, shingle).checkpoint()
+    rows = prints.groupBy("doc_id", "digest", "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "copies"))
+    kept = (
+        rows.join(_classes(prints, max_bits).select("fingerprint", "component"), "fingerprint")
+        .groupBy("component").agg(best.alias("best")).select("best.*").checkpoint()
+    )
+
+    def matching(chosen: DataFrame) -> DataFrame:
+        texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.hash("text").alias("digest"))
+        same = F.col("row.doc_id").cast("long").eqNullSafe(chosen.doc_id) & (texts.digest == chosen.digest)
+        return texts.join(chosen, same, "left_semi").select("row.*")
+
+    repeated = kept.where("copies > 1")
+    if repeated.isEmpty():
+        return matching(kept)
+    return matching(kept.where("copies = 1")).unionAll(matching(repeated).dropDuplicates(["doc_id", "text"]))
