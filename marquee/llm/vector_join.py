@@ -32,9 +32,9 @@ from marquee.llm.blocks import in_tiles
 from marquee.operators.components import connected_components
 
 #: Vectors of one cell that meet in one task, and rows compared at once.
-TILE, STRIP = 8_000, 1_024
-#: Slack for rounding in the candidate search; the verification is exact.
-_SLACK = 1e-9
+TILE, STRIP = 16_000, 1_024
+#: Slack for rounding, in double precision and in the single precision of the first search.
+_SLACK, _ROUGH = 1e-9, 1e-5
 
 
 def rotation(size: int) -> np.ndarray:
@@ -77,6 +77,23 @@ def _cells(cosine: float, blocks: int):
     return run
 
 
+def _candidates(y: np.ndarray, one: np.ndarray, two: np.ndarray, most: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row of ``one`` and a row of ``two`` within squared distance ``most``.
+
+    If both are the same rows, each pair comes once. Rounding may add pairs, but loses none.
+    """
+    half = (y * y).sum(axis=1, keepdims=True) / 2
+    lone = np.ones_like(half)
+    left, right = np.hstack([y, -half, -lone])[one].astype(np.float32), np.hstack([y, lone, half])[two].astype(np.float32)
+    for i in range(0, len(one), STRIP):
+        for j in range(i if one is two else 0, len(two), STRIP):
+            a, b = np.nonzero(left[i : i + STRIP] @ right[j : j + STRIP].T >= -most / 2 - _ROUGH)
+            a, b = a + i, b + j
+            if one is two and i == j:
+                a, b = a[a < b], b[a < b]
+            yield one[a], two[b]
+
+
 def _joined(cosine: float, blocks: int):
     budget = 2 - 2 * cosine + _SLACK
 
@@ -85,42 +102,34 @@ def _joined(cosine: float, blocks: int):
         x = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
         x /= np.linalg.norm(x, axis=1)[:, None]
         rotated, edges = x @ rotation(size), _edges(size, blocks)
-        guest, part = rows["guest"].to_numpy(), rows["part"].to_numpy()
         vector, copies = rows["vector"].to_numpy(), rows["copies"].to_numpy()
         links, group = np.zeros(len(x), np.int64), np.arange(len(x))
-        home = np.flatnonzero(guest == 0)
-
-        def near(one: np.ndarray, k: int) -> np.ndarray:
-            """Which pairs of one strip and all rows are within block k's part of the budget."""
-            y = rotated[:, edges[k] : edges[k + 1]]
-            square = (y * y).sum(axis=1)
-            return square[one][:, None] + square - 2 * y[one] @ y.T <= budget * (edges[k + 1] - edges[k]) / size + _SLACK
-
-        for start in range(0, len(home), STRIP):
-            strip = home[start : start + STRIP]
-            a, b = np.nonzero(near(strip, block))
-            a = strip[a]
-            # each pair once: two residents in the order of their ids, or a resident and a guest
-            once = (guest[b] == 1) | (vector[a] < vector[b])
-            once &= (np.minimum(part[a], part[b]) == low) & (np.maximum(part[a], part[b]) == high)
-            a, b = a[once], b[once]
-            for at in range(0, len(a), 1 << 18):
-                i, j = a[at : at + (1 << 18)], b[at : at + (1 << 18)]
-                for k in range(block):  # an earlier block has counted the pair
-                    apart = rotated[i, edges[k] : edges[k + 1]] - rotated[j, edges[k] : edges[k + 1]]
-                    later = (apart * apart).sum(axis=1) > budget * (edges[k + 1] - edges[k]) / size + _SLACK
-                    i, j = i[later], j[later]
-                real = np.einsum("ij,ij->i", x[i], x[j]) >= cosine
-                i, j = i[real], j[real]
-                np.add.at(links, i, copies[j])
-                np.add.at(links, j, copies[i])
-                while len(i):
-                    p, q = group[i], group[j]
-                    apart = p != q
-                    i, j = i[apart], j[apart]
-                    np.minimum.at(group, np.maximum(p, q)[apart], np.minimum(p, q)[apart])
-                    while (group[group] != group).any():
-                        group = group[group]
+
+        def within(i: np.ndarray, j: np.ndarray, k: int) -> np.ndarray:
+            apart = rotated[i, edges[k] : edges[k + 1]] - rotated[j, edges[k] : edges[k + 1]]
+            return (apart * apart).sum(axis=1) <= budget * (edges[k + 1] - edges[k]) / size
+
+        guest, part = rows["guest"].to_numpy() == 1, rows["part"].to_numpy()
+        home, visit = ([np.flatnonzero((guest == g) & (part == p)) for p in (low, high)] for g in (False, True))
+        meet = [(home[0], visit[1])]
+        meet += [(home[0], home[0])] if low == high else [(home[0], home[1]), (home[1], visit[0])]
+        y, most = rotated[:, edges[block] : edges[block + 1]], budget * (edges[block + 1] - edges[block]) / size
+        for i, j in (pair for one, two in meet for pair in _candidates(y, one, two, most)):
+            real = within(i, j, block)
+            for k in range(block):  # an earlier block has counted the pair
+                real &= ~within(i, j, k)
+            i, j = i[real], j[real]
+            real = np.einsum("ij,ij->i", x[i], x[j]) >= cosine
+            i, j = i[real], j[real]
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            while len(i):
+                p, q = group[i], group[j]
+                apart = p != q
+                i, j = i[apart], j[apart]
+                np.minimum.at(group, np.maximum(p, q)[apart], np.minimum(p, q)[apart])
+                while (group[group] != group).any():
+                    group = group[group]
         hit = links > 0
         return pd.DataFrame({"vector": vector[hit], "links": links[hit], "other": vector[group[hit]]})
 
