@@ -4,9 +4,9 @@ The benchmark is an inverted index; every passage of every document is a query.
 overlap so that each stretch as long as the longest item lies whole in one. An item is
 retrieved if the passage's BM25 score reaches ``share`` of the score that the item's own text
 would get. Items are indexed in blocks with, for each term, the greatest impact in the block.
-As in block-max WAND, terms whose impacts cannot reach a block's threshold together are skipped:
-only a passage with one of the block's other, rarer terms is looked at, then its bound over the
-block, then its exact scores. No passage over the threshold is missed.
+As in block-max WAND, terms whose impacts cannot reach an item's threshold together are skipped,
+the most common and the shortest first: only a passage with one of the other terms is looked at,
+then its bound over the block, then its exact scores. No passage over the threshold is missed.
 
 A retrieved item counts as leaked if both its question and its answer (the last sentence, if
 there are several) share at least ``overlap`` of their five-word shingles with the passage.
@@ -73,18 +73,20 @@ class Index:
             self.impacts.append(impact)
             self.least.append(share * sum(impact.values()))
         self.blocks: list[dict[bytes, float]] = []
-        self.essential: dict[bytes, list[int]] = defaultdict(list)
+        essential: dict[bytes, set[int]] = defaultdict(set)
         for start in range(0, n, BLOCK):
             most: dict[bytes, float] = {}
             for impact in self.impacts[start : start + BLOCK]:
                 for w, x in impact.items():
                     most[w] = max(x, most.get(w, 0))
-            rest, need = 0.0, min(self.least[start : start + BLOCK])
-            for w in sorted(most, key=lambda w: (-df[w], w)):
-                rest += most[w]
-                if rest >= need:
-                    self.essential[w].append(start // BLOCK)
+            for item in range(start, min(start + BLOCK, n)):
+                rest = 0.0
+                for w, x in sorted(self.impacts[item].items(), key=lambda y: (-df[y[0]], len(y[0]), y[0])):
+                    rest += x
+                    if rest >= self.least[item]:
+                        essential[w].add(start // BLOCK)
             self.blocks.append(most)
+        self.essential = dict(essential)
 
     def leaks(self, text: bytes) -> dict[int, tuple[float, float]]:
         """Leaked items by position: their score as a share of their own, and the overlap."""
