@@ -27,6 +27,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,7 @@ class Transducer:
             for p in spec.pieces
         ]
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.paths: dict[str, bytes] = {}
 
     def normalised(self, text: str) -> str:
         return self.prefix + text.replace(" ", MARK) if text else ""
@@ -88,38 +90,9 @@ class Transducer:
             parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
         return parts
 
-    def follows(self, left: int, right: int) -> bool:
-        """Whether merging the joint text of two pieces yields these two."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            a, b = self.pieces[left], self.pieces[right]
-            known = self.pairs[left, right] = self._merged(a + b) == [a, b]
-        return known
-
     def shortest_path(self, text: str) -> list[int]:
         """Ids on the least-weight path that reads normalised ``text``."""
-        ids, scores, merges, longest, follows = self.ids, self.scores, self.merges, self.longest, self.follows
-        weight, came, last = [0.0], [0], [-1]
-        for end in range(1, len(text) + 1):
-            best, start, piece = math.inf, end - 1, -1
-            for begin in range(max(0, end - longest), end):
-                if (found := ids.get(text[begin:end])) is None:
-                    continue
-                if merges:
-                    if weight[begin] == 0 and (
-                        self._alone(found) if last[begin] < 0 else follows(last[begin], found)
-                    ):
-                        best, start, piece = 0.0, begin, found
-                        break
-                elif (total := weight[begin] - scores[text[begin:end]]) < best:
-                    best, start, piece = total, begin, found
-            if text[end - 1] not in ids:  # the fallback reads this character
-                total = weight[end - 1] + (0 if merges else self.unknown_weight)
-                if total < best:
-                    best, start, piece = total, end - 1, -1
-            weight.append(best)
-            came.append(start)
-            last.append(piece)
+        came, last = self._merge_path(text) if self.merges else self._score_path(text)
         out: list[int] = []
         end = len(text)
         while end:
@@ -133,11 +106,60 @@ class Transducer:
             end = start
         return out[::-1]
 
-    def _alone(self, piece: int) -> bool:
-        """Whether merging a piece's own text yields the piece."""
-        known = self.pairs.get((piece, -1))
-        if known is None:
-            known = self.pairs[piece, -1] = self._merged(self.pieces[piece]) == [self.pieces[piece]]
+    def _score_path(self, text: str) -> tuple[list[int], list[int]]:
+        """Where the last arc into each position starts, and its piece, from left to right."""
+        weight, came, last = [0.0], [0], [-1]
+        for end in range(1, len(text) + 1):
+            best, start, piece = math.inf, end - 1, -1
+            for begin in range(max(0, end - self.longest), end):
+                found = text[begin:end]
+                if found in self.ids and (total := weight[begin] - self.scores[found]) < best:
+                    best, start, piece = total, begin, self.ids[found]
+            if text[end - 1] not in self.ids and (total := weight[end - 1] + self.unknown_weight) < best:
+                best, start, piece = total, end - 1, -1  # the fallback reads this character
+            weight.append(best)
+            came.append(start)
+            last.append(piece)
+        return came, last
+
+    def _merge_path(self, text: str) -> tuple[dict[int, int], dict[int, int]]:
+        """The same for weights of nothing and infinity, from right to left.
+
+        Exactly one finite path leads to each position, so the first arc that may follow it is
+        the right one, and positions that no such path needs are never visited.
+        """
+        ids, longest, pairs = self.ids, self.longest, self.pairs
+        came, last = {0: 0}, {0: -1}
+        tried = {}
+        open_ends = [len(text)] if text else []
+        while open_ends:
+            end = open_ends[-1]
+            for begin in range(tried.get(end, max(0, end - longest)), end):
+                found = ids.get(text[begin:end])
+                if found is None:
+                    if begin < end - 1:
+                        continue
+                    found = -1  # the fallback reads this character
+                if begin not in last:
+                    tried[end] = begin
+                    open_ends.append(begin)
+                    break
+                before = last[begin]
+                if found >= 0:
+                    fits = pairs.get((before, found))
+                    if fits is None:
+                        fits = self.follows(before, found)
+                    if not fits:
+                        continue
+                came[end], last[end] = begin, found
+                open_ends.pop()
+                break
+        return came, last
+
+    def follows(self, left: int, right: int) -> bool:
+        """Whether merging the joint text of two pieces yields these two; left may be none (-1)."""
+        both = [self.pieces[i] for i in (left, right) if i >= 0]
+        known = self.pairs[left, right] = self._merged("".join(both)) == both
         return known
 
     def encode(self, text: str) -> list[int]:
@@ -153,10 +175,16 @@ class Transducer:
         return out.decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _compiled(model: bytes) -> Transducer:
+    """One transducer per worker process, with the paths it knows."""
+    return Transducer(model)
+
+
 def _coded(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = Transducer(model)
-        known: dict[str, bytes] = {}
+        machine = _compiled(model)
+        known = machine.paths
         for batch in by_bytes(batches, "text", 8 << 20):
             values, counts, decoded = [], [], []
             for text in batch.column("text").to_pylist():
@@ -169,9 +197,9 @@ def _coded(model: bytes):
                 counts.append(len(ids) // 4)
                 decoded.append(machine.decode(np.frombuffer(ids, np.int32).tolist()))
                 if len(known) > KEPT:
-                    known = {}
+                    known.clear()
             if len(machine.pairs) > KEPT_PAIRS:
-                machine.pairs = {}
+                machine.pairs.clear()
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(values), np.int32)))
             yield pa.RecordBatch.from_arrays(
