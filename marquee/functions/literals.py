@@ -49,6 +49,15 @@ def _escaped_to_json(inner: Column) -> Column:
     inner = F.regexp_replace(
         inner, _UNESCAPED + r"\\U0000([0-9a-fA-F]{4})", "$1\\\\u$2"
     )
+    # Beyond that plane JSON has no single escape: the character itself takes its place.
+    codes = F.array_distinct(F.regexp_extract_all(inner, F.lit(r"(?<!\\)(?:\\\\)*+\\U(00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{4})"), 1))
+    inner = F.when(
+        inner.contains("\\U"),
+        F.aggregate(
+            codes, inner,
+            lambda text, code: F.replace(text, F.concat(F.lit("\\U"), code), F.decode(F.unhex(code), "UTF-32")),
+        ),
+    ).otherwise(inner)
     # \' is not JSON; the apostrophe needs no escape inside double quotes.
     inner = F.regexp_replace(inner, _UNESCAPED + r"\\'", "$1'")
     # A bare double quote (only possible inside single quotes) must be escaped.
@@ -81,11 +90,16 @@ def parse_python_literal(cell: Column, schema: DataType | str) -> Column:
     """Parse a Python literal cell into ``schema``.
 
     A bare ``None`` cell and an exactly ``nan`` cell (a missing value written by a
-    data frame library) are NULL; a cell that does not parse is NULL.
+    data frame library) are NULL. So is a cell that is not one whole literal, or a list
+    where ``schema`` is a dict and the other way round.
     """
     missing = cell.isNull() | cell.isin("None", "nan") | (F.trim(cell) == "")
-    parsed = F.from_json(python_literal_to_json(cell), schema, {"mode": "PERMISSIVE"})
-    return F.when(missing, F.lit(None)).otherwise(parsed)
+    text = python_literal_to_json(cell)
+    listed = (schema if isinstance(schema, str) else schema.simpleString()).lower().lstrip().startswith("array")
+    first, last = "[]" if listed else "{}"
+    whole = F.ltrim(text).startswith(first) & F.rtrim(text).endswith(last) & F.try_parse_json(text).isNotNull()
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    return F.when(~missing & whole, parsed)
 
 
 def python_literal_as_json_text(cell: Column) -> Column:

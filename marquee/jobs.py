@@ -8,6 +8,7 @@ merges, streams) do so under the shared work folder named by ``spark.checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.plans import catalogue, loads, quality, questions, ratings, refresh, reports
@@ -212,7 +213,9 @@ def daily_trending_movies(spark: SparkSession, source_dir: str, k: int = 10) ->
 def stratified_rating_sample(
     spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    return ratings.stratified_rating_sample(Delivery(source_dir).ratings(spark), fraction, seed)
+    raw = Delivery(source_dir).raw_ratings(spark)
+    row_id = F.struct("_metadata.file_name", "_metadata.row_index").alias("row_id")
+    return ratings.stratified_rating_sample(loads.load_ratings(raw, row_id), fraction, seed)
 
 
 # Data quality -----------------------------------------------------------------

@@ -83,7 +83,8 @@ def sorted_rank_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         *keys, F.col(value).cast("double").alias("_v")
     )
     ordered = vals.orderBy(*keys, "_v").withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33))
+    # Both uses below must see the same positions, so they are fixed once.
+    ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33)).checkpoint()
     parts = ordered.groupBy(*keys, "_pid").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
     )

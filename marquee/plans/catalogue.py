@@ -111,9 +111,7 @@ def director_genre_counts(credits: DataFrame, movies: DataFrame) -> DataFrame:
 
 def collection_summary(movies: DataFrame) -> DataFrame:
     """Per collection id: a name, distinct movies, release span and total revenue."""
-    c = movies.where(
-        F.col("belongs_to_collection.id").isNotNull() & F.col("id").isNotNull()
-    ).select(
+    c = movies.where(F.col("belongs_to_collection.id").isNotNull()).select(
         F.col("belongs_to_collection.id").alias("collection_id"),
         F.col("belongs_to_collection.name").alias("collection_name"),
         "id",
@@ -128,10 +126,10 @@ def collection_summary(movies: DataFrame) -> DataFrame:
     )
     return per_movie.groupBy("collection_id").agg(
         F.max("collection_name").alias("collection_name"),
-        F.count(F.lit(1)).alias("movies"),
+        F.count("id").alias("movies"),
         F.min("_d0").alias("first_release"),
         F.max("_d1").alias("last_release"),
-        _money_sum("revenue").alias("total_revenue"),
+        _money_sum(F.when(F.col("id").isNotNull(), F.col("revenue"))).alias("total_revenue"),
     )
 
 
@@ -139,13 +137,13 @@ def company_revenue(movies: DataFrame) -> DataFrame:
     """Per production company id: distinct movies and their total budget and revenue."""
     listed = (
         movies.select("id", F.explode("production_companies").alias("c"))
-        .where(F.col("c.id").isNotNull() & F.col("id").isNotNull())
+        .where(F.col("c.id").isNotNull())
         .select(F.col("c.id").alias("company_id"), "id")
         .distinct()
     )
-    j = listed.join(per_movie_money(movies).select("id", "budget", "revenue"), "id")
+    j = listed.join(per_movie_money(movies).select("id", "budget", "revenue"), "id", "left")
     return j.groupBy("company_id").agg(
-        F.count(F.lit(1)).alias("movies"),
+        F.count("id").alias("movies"),
         _money_sum("budget").alias("total_budget"),
         _money_sum("revenue").alias("total_revenue"),
     )

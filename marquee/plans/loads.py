@@ -110,7 +110,7 @@ def movie_rows(
         reason = reason.when(
             bad,
             F.concat(
-                F.lit(c + " value '"), F.substring(F.col(c), 1, 200),
+                F.lit(c + " value '"), F.col(c),
                 F.lit("' is not " + _TYPE_WORDS[c]),
             ),
         )
@@ -176,11 +176,12 @@ def load_links(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_ratings(raw: DataFrame) -> DataFrame:
-    """Typed ratings, no range checks and no de-duplication."""
+def load_ratings(raw: DataFrame, *more: Column) -> DataFrame:
+    """Typed ratings, no range checks and no de-duplication; ``more`` columns are added."""
     return raw.select(
         F.col("userId").try_cast("int").alias("userid"),
         F.col("movieId").try_cast("int").alias("movieid"),
         F.col("rating").try_cast("decimal(3,1)").alias("rating"),
         F.col("timestamp").try_cast("bigint").alias("timestamp"),
+        *more,
     )

@@ -253,19 +253,21 @@ def stratified_rating_sample(
     fraction: float = 0.01,
     seed: int = 42,
     fractions: dict[int, float] | None = None,
+    row_id: str = "row_id",
 ) -> DataFrame:
     """Bernoulli sample within every UTC rating year.
 
     Each row is kept independently with its year's probability (``fractions`` per
-    year, ``fraction`` otherwise). Draws come from a seeded per-partition generator, so
-    the same seed and input splits give the same rows.
+    year, ``fraction`` otherwise). A row's draw is a hash of the seed and of ``row_id``,
+    which tells all rows apart, so it does not depend on how Spark splits the input.
     """
     year = utc_year("timestamp")
     p = F.lit(fraction)
     if fractions:
         table = F.create_map(*[x for y, f in sorted(fractions.items()) for x in (F.lit(y), F.lit(f))])
         p = F.coalesce(F.element_at(table, year), p)
-    return ratings.where(F.rand(seed) < p)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / F.lit(float(1 << 53))
+    return ratings.where(draw < p).drop(row_id)
 
 
 def rating_value_check(ratings: DataFrame) -> DataFrame:

@@ -23,17 +23,16 @@ RAW_NAMES = {
 }
 
 
+#: Session setting with the number of partitions to parse nested cells in. Parsing costs far
+#: more than moving the text, so it helps where a file comes as one split; unset, files are
+#: parsed as they are split.
+PARSE_PARTITIONS = "spark.marquee.parsePartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a file arrives in fewer splits than that.
-
-    Nested-cell parsing costs far more than moving the raw text, so a small or
-    unsplittable file is shuffled round-robin before it is parsed. Large deliveries
-    already arrive in many splits and pass through untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal rows out to as many partitions as the session asks for, if it does."""
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 @dataclass(frozen=True)

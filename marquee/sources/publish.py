@@ -26,11 +26,18 @@ LOG_SCHEMA = (
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds committed files or partitions, on any file system.
+
+    A write that died leaves only hidden entries such as ``_temporary``.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    system = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(p):
+        return False
+    names = (entry.getPath().getName() for entry in system.listStatus(p))
+    return any("=" in name or name[:1] not in "_." for name in names)
 
 
 @dataclass
@@ -73,7 +80,7 @@ class Warehouse:
         ``read`` / ``rejected`` are observations placed upstream in ``df``'s plan by the
         caller; they are filled by the same job that writes, not by a second pass.
         """
-        started = datetime.now(timezone.utc).replace(tzinfo=None)
+        started = datetime.now(timezone.utc)
         out = Observation(f"written_{table}_{run_tag}")
         path = self.version_path(table, run_tag)
         df.observe(out, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
@@ -85,14 +92,14 @@ class Warehouse:
             rows_written=written,
             rows_rejected=int(rejected.get[rejected_metric]) if rejected is not None else 0,
             started_at=started,
-            finished_at=datetime.now(timezone.utc).replace(tzinfo=None),
+            finished_at=datetime.now(timezone.utc),
         )
         self.pending.append(w)
         return w
 
     def log(self, spark: SparkSession) -> DataFrame:
         """Every publication so far; empty before the first commit."""
-        if not path_exists(spark, self.log_path):
+        if not has_data(spark, self.log_path):
             return spark.createDataFrame([], LOG_SCHEMA)
         return spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 

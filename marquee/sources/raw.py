@@ -37,8 +37,6 @@ def read_text_table(
             .option("escape", '"')
             .option("multiLine", multiline)
             .option("mode", "PERMISSIVE")
-            .option("enforceSchema", False)
-            .schema(StructType([StructField(c, StringType()) for c in columns]))
             .csv(path)
         )
     else:

@@ -22,7 +22,7 @@ from marquee import schemas
 from marquee.operators.stats import mean_from_parts
 from marquee.plans.loads import load_ratings
 from marquee.plans.ratings import latest_rating_per_user_movie, utc_day
-from marquee.sources.publish import path_exists
+from marquee.sources.publish import has_data
 from marquee.sources.tables import BUCKET, read_keyed, upsert_keyed, with_bucket
 
 RATING_KEYS = ["userid", "movieid"]
@@ -74,7 +74,7 @@ def _upsert_totals(keys: list[str], target: str, buckets: int):
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-        if not path_exists(spark, target):
+        if not has_data(spark, target):
             from marquee.sources.tables import write_keyed
 
             write_keyed(rows, target, keys, buckets)
@@ -157,7 +157,7 @@ def dedupe_to_table(
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         fresh = with_bucket(batch.select(*ALL_COLUMNS).distinct(), RATING_KEYS, buckets)
-        if path_exists(spark, target):
+        if has_data(spark, target):
             seen = spark.read.parquet(target).where(F.col("_batch") != epoch)
             cond = [fresh[c].eqNullSafe(seen[c]) for c in ALL_COLUMNS + [BUCKET]]
             fresh = fresh.join(seen, cond, "left_anti")
@@ -181,7 +181,7 @@ def latest_upsert(
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         latest = latest_rating_per_user_movie(batch)
-        if not path_exists(spark, target):
+        if not has_data(spark, target):
             from marquee.sources.tables import write_keyed
 
             write_keyed(latest, target, RATING_KEYS, buckets)
