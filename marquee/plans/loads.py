@@ -30,7 +30,7 @@ from marquee.functions.text import bounded_text, scrub_text
 # Columns a movie row is refused for when a present cell does not cast, in the order
 # they are checked (after adult). The first failing one is reported.
 MOVIE_CHECKED_COLUMNS = [
-    "id", "budget", "popularity", "release_date", "revenue", "runtime", "video",
+    "budget", "id", "popularity", "release_date", "revenue", "runtime", "video",
     "vote_average", "vote_count",
 ]
 

@@ -57,3 +57,22 @@ def best_rated_in_years(best_rated: DataFrame, lo: int = 1910, hi: int = 1919) -
     return best_rated.where(F.col("year").between(lo, hi)).select(
         "movie_name", F.col("max_rating").alias("rating"), "year"
     )
+
+
+def standing_answers(genre_popularity: DataFrame, best_rated: DataFrame, flags: DataFrame) -> DataFrame:
+    """The three standing questions answered from the reports, one row per answer row."""
+
+    def rows(answers: DataFrame, question: str, **columns: str) -> DataFrame:
+        types = {"name": "string", "title": "string", "year": "int", "value": "decimal(38,16)"}
+        return answers.select(
+            F.lit(question).alias("question"),
+            *[(F.col(columns[c]) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()],
+        )
+
+    return (
+        rows(top_genre_of_year(genre_popularity), "top_genre_of_year", name="genre", year="year", value="avg_popular")
+        .union(rows(top_horror_directors_by_revenue(flags), "top_horror_directors_by_revenue",
+                    name="directors", title="horror_movie_name", value="total_revenue"))
+        .union(rows(best_rated_in_years(best_rated), "best_rated_in_years",
+                    title="movie_name", year="year", value="rating"))
+    )

@@ -29,11 +29,71 @@ def run_tag_of(run_id: str, prefix: str = "refresh_") -> str:
     return prefix + run_id.translate(str.maketrans("-:.+", "____"))
 
 
+def new_tag(name: str) -> str:
+    return run_tag_of(datetime.now(timezone.utc).isoformat(), f"{name}_")
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows_read")), obs
 
 
+def write_movies(raw: DataFrame, warehouse: Warehouse, tag: str) -> None:
+    """Write the typed movies and, beside them, the refused rows.
+
+    The second pass reads only the cells that can refuse a row, no nested ones.
+    """
+    seen = Observation(f"movies_read_{tag}")
+    decided = loads.movie_rows(raw).observe(
+        seen,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col(loads.REJECT_COLUMN).isNotNull()).alias("rows_rejected"),
+    )
+    warehouse.write_version(
+        loads.kept_movies(decided), "load_movies", tag, read=seen, rejected=seen
+    )
+    warehouse.write_version(loads.movie_load_rejects(raw), REJECTS, tag)
+
+
+def publish_movies(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> None:
+    """Load the movies and make them and their rejects current together."""
+    tag = new_tag("load_movies")
+    write_movies(raw, warehouse, tag)
+    warehouse.commit(spark, tag)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
+    """Write ``df`` as the current version of table ``name`` and return the stored rows."""
+    tag = new_tag(name)
+    warehouse.write_version(df, name, tag)
+    warehouse.commit(spark, tag)
+    return warehouse.current(spark, name)
+
+
+def write_reports(
+    movies: DataFrame, links: DataFrame, ratings: DataFrame, credits: DataFrame, warehouse: Warehouse, tag: str
+) -> None:
+    """Write the three reports over typed tables."""
+    of_movies, read = _counted(movies, f"r1_{tag}")
+    report = reports.genre_popularity_by_year(of_movies)
+    warehouse.write_version(report, "genre_popularity_by_year", tag, read=read)
+    of_movies, read = _counted(movies, f"r2_{tag}")
+    report = reports.best_rated_by_year(of_movies, links, ratings)
+    warehouse.write_version(report, "best_rated_by_year", tag, read=read)
+    of_credits, read = _counted(credits, f"r3_{tag}")
+    report = reports.director_genre_flags(of_credits, movies)
+    warehouse.write_version(report, "director_genre_flags", tag, read=read)
+
+
+def report_run(spark: SparkSession, raw_movies: DataFrame, delivery: Delivery, warehouse: Warehouse) -> None:
+    """Load new movies and rebuild the reports with them; all become current together."""
+    tag = new_tag("reports")
+    write_movies(raw_movies, warehouse, tag)
+    movies = spark.read.parquet(warehouse.version_path("load_movies", tag))
+    write_reports(movies, delivery.links(spark), delivery.ratings(spark), delivery.credits(spark), warehouse, tag)
+    warehouse.commit(spark, tag)
+
+
 def refresh_all(
     spark: SparkSession, delivery: Delivery, warehouse: Warehouse, run_id: str | None = None
 ) -> str:
@@ -44,20 +104,7 @@ def refresh_all(
         return tag
     warehouse.pending = []
 
-    # Movies: one decision per raw row; kept rows and refusals are written separately.
-    raw = delivery.raw_movies(spark)
-    seen = Observation("movies_read")
-    decided = loads.movie_rows(raw).observe(
-        seen,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col(loads.REJECT_COLUMN).isNotNull()).alias("rows_rejected"),
-    )
-    warehouse.write_version(
-        loads.kept_movies(decided), "load_movies", tag,
-        read=seen, rejected=seen,
-    )
-    warehouse.write_version(loads.refused_movies(loads.movie_rows(raw)), REJECTS, tag)
-
+    write_movies(delivery.raw_movies(spark), warehouse, tag)
     for name, raw_df, load in (
         ("load_keywords", delivery.raw_keywords(spark), loads.load_keywords),
         ("load_credits", delivery.raw_credits(spark), loads.load_credits),
@@ -71,19 +118,9 @@ def refresh_all(
     def version(name: str) -> DataFrame:
         return spark.read.parquet(warehouse.version_path(name, tag))
 
-    movies, m_obs = _counted(version("load_movies"), "r1_read")
-    warehouse.write_version(
-        reports.genre_popularity_by_year(movies), "genre_popularity_by_year", tag, read=m_obs
-    )
-    movies, m_obs = _counted(version("load_movies"), "r2_read")
-    warehouse.write_version(
-        reports.best_rated_by_year(movies, version("load_links"), version("load_ratings")),
-        "best_rated_by_year", tag, read=m_obs,
-    )
-    credits, c_obs = _counted(version("load_credits"), "r3_read")
-    warehouse.write_version(
-        reports.director_genre_flags(credits, version("load_movies")),
-        "director_genre_flags", tag, read=c_obs,
+    write_reports(
+        version("load_movies"), version("load_links"), version("load_ratings"), version("load_credits"),
+        warehouse, tag,
     )
     warehouse.commit(spark, tag)
     return tag

@@ -95,12 +95,20 @@ def director_credits(credits: DataFrame) -> DataFrame:
     )
 
 
-def _genre_movies(movies: DataFrame, genre_id: int) -> DataFrame:
+def _flagged_movies(movies: DataFrame, horror_id: int, scifi_id: int) -> DataFrame:
+    """Per movie id its distinct (genre, title, revenue) as horror and as science fiction.
+
+    One pass over the movies serves both genres. The lists hold an id's versions, not its copies.
+    """
     elements = movies.select("id", "original_title", "revenue", F.explode("genres").alias("g"))
+    entry = F.struct(F.col("g.name").alias("genre"), "original_title", "revenue")
     return (
-        elements.where(F.col("g.id") == genre_id)
-        .select(F.col("g.name").alias("genre"), "id", "original_title", "revenue")
-        .distinct()
+        elements.where(F.col("g.id").isin(horror_id, scifi_id) & F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.collect_set(F.when(F.col("g.id") == horror_id, entry)).alias("h"),
+            F.collect_set(F.when(F.col("g.id") == scifi_id, entry)).alias("s"),
+        )
     )
 
 
@@ -114,27 +122,19 @@ def director_genre_flags(
 
     One row per combination of matches; the movie id is not output, so rows may repeat.
     """
-    d = director_credits(credits)
-    h = _genre_movies(movies, horror_id).select(
-        "id",
-        F.col("genre").alias("h_genre"),
-        F.col("original_title").alias("horror_movie_name"),
-        F.col("revenue").alias("h_revenue"),
-    )
-    s = _genre_movies(movies, scifi_id).select(
-        "id",
-        F.col("genre").alias("s_genre"),
-        F.col("original_title").alias("scifi_movie_name"),
-        F.col("revenue").alias("s_revenue"),
+    joined = (
+        director_credits(credits)
+        .join(_flagged_movies(movies, horror_id, scifi_id), "id", "left")
+        .select("directors", F.explode_outer("h").alias("h"), "s")
+        .select("directors", "h", F.explode_outer("s").alias("s"))
     )
-    joined = d.join(h, "id", "left").join(s, "id", "left")
     zero = F.lit(0).cast("decimal(18,2)")
     return joined.select(
         "directors",
-        "scifi_movie_name",
-        "horror_movie_name",
-        F.col("h_genre").isNotNull().alias("horror"),
-        F.col("s_genre").isNotNull().alias("scifi"),
-        F.coalesce("h_revenue", zero).alias("horror_revenue"),
-        F.coalesce("s_revenue", zero).alias("scifi_revenue"),
+        F.col("s.original_title").alias("scifi_movie_name"),
+        F.col("h.original_title").alias("horror_movie_name"),
+        F.col("h.genre").isNotNull().alias("horror"),
+        F.col("s.genre").isNotNull().alias("scifi"),
+        F.coalesce("h.revenue", zero).alias("horror_revenue"),
+        F.coalesce("s.revenue", zero).alias("scifi_revenue"),
     )

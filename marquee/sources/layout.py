@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.plans import loads
+from marquee.sources.csv_texts import read_csv_texts
 from marquee.sources.raw import read_table, read_text_table
 
 RAW_NAMES = {
@@ -48,6 +49,12 @@ class Delivery:
 
     # Raw tables -------------------------------------------------------------
     def raw_movies(self, spark: SparkSession) -> DataFrame:
+        """Movie cells as text. Over-long CSV records are left out (see ``read_csv_texts``)."""
+        if self.fmt == "csv":
+            files = spark.read.text(self.path("movies"), wholetext=True)
+            return spread(
+                read_csv_texts(files.selectExpr("_metadata.file_path AS file", "value AS text"), schemas.RAW_MOVIE_COLUMNS)[0]
+            )
         return spread(
             read_text_table(spark, self.path("movies"), schemas.RAW_MOVIE_COLUMNS, self.fmt)
         )
