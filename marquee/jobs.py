@@ -315,6 +315,13 @@ def refresh_all(spark: SparkSession, source_dir: str | Delivery, warehouse_dir:
     return refresh.published_counts(spark, wh, tag)
 
 
+def load_tables_strict(
+    spark: SparkSession, source_dir: str | Delivery, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run the loads so that one bad cell stops its table and keeps the previous version."""
+    return refresh.load_strictly(spark, _delivery(source_dir), _warehouse(spark, warehouse_dir))
+
+
 def load_audit_log(spark: SparkSession, source_dir: str | Delivery, warehouse_dir: str | None = None) -> DataFrame:
     """Run the refresh and return its audit rows."""
     wh = _warehouse(spark, warehouse_dir)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 
 def session_buckets(events: DataFrame, entity: str, time: str, gap: int) -> DataFrame:
-    """One row per (entity, bucket) with the start time of the session it belongs to."""
+    """One row per (entity, bucket): its rows, last time and the start of its session."""
     bucketed = events.select(entity, time, F.floor(F.col(time) / gap).alias("_b"))
     buckets = bucketed.groupBy(entity, "_b").agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last")
+        F.count(F.lit(1)).alias("_rows"), F.min(time).alias("_first"), F.max(time).alias("_last")
     )
     w = Window.partitionBy(entity).orderBy("_b")
     prev_b = F.lag("_b").over(w)
@@ -28,11 +28,11 @@ def session_buckets(events: DataFrame, entity: str, time: str, gap: int) -> Data
     starts = (prev_b.isNull()) | (prev_b != F.col("_b") - 1) | (
         F.col("_first") - prev_last > gap
     )
-    flagged = buckets.select(entity, "_b", "_first", F.when(starts, F.col("_first")).alias("_s"))
+    flagged = buckets.select(entity, "_b", "_rows", "_last", F.when(starts, F.col("_first")).alias("_s"))
     carried = F.last("_s", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, 0)
     )
-    return flagged.select(entity, "_b", carried.alias("session_start"))
+    return flagged.select(entity, "_b", "_rows", "_last", carried.alias("session_start"))
 
 
 def sessionize(
@@ -46,18 +46,14 @@ def sessionize(
         "_b", F.floor(F.col(time) / gap)
     )
     sessions = session_buckets(keyed, entity, time, gap)
-    per_bucket = keyed.groupBy(entity, "_b").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(time).alias("_first"),
-        F.max(time).alias("_last"),
-    )
-    s = per_bucket.join(sessions, [entity, "_b"])
-    out = s.groupBy(entity, "session_start").agg(
+    out = sessions.groupBy(entity, "session_start").agg(
         F.max("_last").alias("session_end"), F.sum("_rows").alias("rows")
     )
     if distinct_of is None:
         return out
-    members = keyed.select(entity, "_b", distinct_of).distinct().join(sessions, [entity, "_b"])
+    members = keyed.select(entity, "_b", distinct_of).distinct().join(
+        sessions.drop("_rows", "_last"), [entity, "_b"]
+    )
     counts = members.groupBy(entity, "session_start").agg(
         F.count_distinct(distinct_of).alias("distinct_count")
     )

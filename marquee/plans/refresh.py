@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import loads, reports
+from marquee.plans import loads, quality, reports
 from marquee.sources.layout import Delivery
 from marquee.sources.publish import Warehouse
 
@@ -94,6 +94,35 @@ def report_run(spark: SparkSession, raw_movies: DataFrame, delivery: Delivery, w
     warehouse.commit(spark, tag)
 
 
+def load_strictly(spark: SparkSession, delivery: Delivery, warehouse: Warehouse) -> DataFrame:
+    """Run the five loads; a cell that cannot be loaded stops its table, not the others.
+
+    Movie rows whose adult cell is not True or False are left out first, as fragments of broken
+    lines. A stopped table keeps its previous version. Returns (table_name, published,
+    row_count, bad_column) with the rows now stored.
+    """
+    movies = delivery.raw_movies(spark)
+    refused = loads.movie_load_rejects(movies).where(F.col("column") != "adult")
+    unparsed = quality.nested_parse_failures(movies, delivery.raw_keywords(spark), delivery.raw_credits(spark))
+    bad = refused.select(F.lit("load_movies").alias("table_name"), F.col("column").alias("bad_column")).union(
+        unparsed.where("failed_cells > 0").select("table_name", "column_name")
+    )
+    stopped = dict(bad.groupBy("table_name").agg(F.min("bad_column")).collect())
+    tag = new_tag("strict")
+    for name in LOADS:
+        if name not in stopped:
+            typed = getattr(delivery, name.removeprefix("load_"))(spark)
+            warehouse.write_version(typed, name, tag)
+    warehouse.commit(spark, tag)
+    stored = warehouse.log(spark).groupBy("table_name").agg(F.max_by("rows_written", "committed_ms").alias("row_count"))
+    outcome = [(name, name not in stopped, stopped.get(name)) for name in LOADS]
+    return (
+        spark.createDataFrame(outcome, "table_name string, published boolean, bad_column string")
+        .join(stored, "table_name", "left")
+        .select("table_name", "published", F.coalesce("row_count", F.lit(0)).alias("row_count"), "bad_column")
+    )
+
+
 def refresh_all(
     spark: SparkSession, delivery: Delivery, warehouse: Warehouse, run_id: str | None = None
 ) -> str:

@@ -5,6 +5,8 @@ import random
 from collections import defaultdict
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from marquee import jobs
@@ -129,3 +131,15 @@ def test_loads_publish_movies_and_rejects_together(spark, tmp_path, data_dir):
     assert {r["question"] for r in answers.collect()} <= {
         "top_genre_of_year", "top_horror_directors_by_revenue", "best_rated_in_years"
     }
+
+
+def test_a_bad_cell_stops_its_table_and_keeps_the_previous_one(spark, tmp_path):
+    delivery, warehouse = write_delivery(str(tmp_path)), str(tmp_path / "warehouse")
+    first = {r[0]: r[1:] for r in jobs.load_tables_strict(spark, delivery, warehouse).collect()}
+    assert first["load_movies"] == (True, 7, None) and all(r[0] for r in first.values()) and len(first) == 5
+    # Made up: one keyword cell is cut off, and one more keyword row arrives.
+    path = f"{delivery}/film_keywords.parquet"
+    table = pq.read_table(path).to_pylist()
+    pq.write_table(pa.Table.from_pylist([*table, {"id": 1, "keywords": "[{'id': 1, 'na"}]), path)
+    again = {r[0]: r[1:] for r in jobs.load_tables_strict(spark, delivery, warehouse).collect()}
+    assert again["load_keywords"] == (False, 7, "keywords") and again["load_credits"] == first["load_credits"]
