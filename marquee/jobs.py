@@ -404,16 +404,15 @@ def stream_dedupe_ratings(spark: SparkSession, source_dir: str | Delivery) -> Da
 
     target, ck = _stream_dirs(spark, "stream_dedupe")
     st.dedupe_to_table(_ratings_stream(spark, source_dir), target, ck)
-    return st.read_deduped(spark, target)
+    return spark.read.parquet(target)
 
 
 def stream_latest_rating_upsert(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
-    from marquee.sources.tables import read_keyed
     from marquee.streaming import ratings as st
 
     target, ck = _stream_dirs(spark, "stream_latest")
     st.latest_upsert(_ratings_stream(spark, source_dir), target, ck)
-    return read_keyed(spark, target).select("userid", "movieid", "rating", "timestamp")
+    return st.current_ratings(target).read(spark)
 
 
 def stream_hourly_counts_watermark(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:

@@ -1,10 +1,9 @@
 """Maintained tables on plain Parquet: keyed upserts and column backfills.
 
-Keyed store: rows live in hash buckets of their key (a partition column). An upsert
-rewrites only the buckets a batch touches: the touched buckets are read (partition
-pruning skips the rest), merged with the batch, cut from their lineage with a reliable
-checkpoint, and written back with dynamic partition overwrite, which replaces exactly
-those bucket folders when the job commits. Untouched buckets are never rewritten.
+Keyed table: an upsert writes only its own rows, as a new folder, and publishes them with one
+append to the publication log. Readers reduce all published rows to one per key, so a merge
+costs as much as its batch, a merge that dies publishes nothing, and a repeated batch changes
+nothing. Folders are merged into one from time to time, which keeps reads short.
 
 Backfill: a column is added to a catalog table's schema, then a filled copy is written
 to a new location and the table is repointed, so readers never see a half-filled table.
@@ -14,56 +13,62 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+from marquee.sources.publish import Warehouse
 
+_MERGED, _CHANGES = "merged", "changes"
 
-def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
+@dataclass
+class KeyedTable:
+    """One row per key in the folder ``root``.
 
-def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
-    """Create a keyed store at ``path`` from rows that are already one per key."""
-    with_bucket(df, keys, buckets).repartition(BUCKET).write.mode("overwrite").partitionBy(
-        BUCKET
-    ).parquet(path)
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
-
-
-def upsert_keyed(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: list[str],
-    reduce: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the keyed store at ``path``.
-
-    ``reduce`` turns any rows into one row per key (for example, latest event wins); it
-    is applied to the union of the touched stored rows and the batch, so applying the
-    same batch twice changes nothing.
+    ``reduce`` turns any rows into one row per key (for example, latest event wins). It must
+    give the same rows whatever the order and however often a row is repeated.
     """
-    b = with_bucket(batch, keys, buckets)
-    touched = b.select(BUCKET).distinct()
-    stored = spark.read.parquet(path)
-    current = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-    cols = [c for c in stored.columns if c != BUCKET]
-    merged = reduce(current.select(*cols).unionByName(b.select(*cols)))
-    merged = with_bucket(merged, keys, buckets).checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+
+    root: str
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge the rows of ``batch`` into the table."""
+        self._publish(batch, _CHANGES)
+
+    def merge_changes(self, spark: SparkSession) -> None:
+        """Write the current rows as one folder; upserts published meanwhile still count."""
+        started = datetime.now(timezone.utc)
+        self._publish(self.read(spark), _MERGED, started)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of each key."""
+        paths = self.folders(spark)
+        if not paths:
+            raise LookupError(f"nothing was ever published in {self.root}")
+        rows = spark.read.parquet(*paths)
+        return self.reduce(rows) if len(paths) > 1 else rows
+
+    def folders(self, spark: SparkSession) -> list[str]:
+        """The last merged folder and those published since its rows were read."""
+        log = Warehouse(self.root).log(spark)
+        merged = log.where(F.col("table_name") == _MERGED).agg(
+            F.max(F.struct("committed_ms", "path", F.unix_millis("started_at").alias("since"))).alias("last")
+        ).first()["last"]
+        changes = log.where(F.col("table_name") == _CHANGES)
+        if merged:
+            changes = changes.where(F.col("committed_ms") >= merged["since"])
+        paths = [r["path"] for r in changes.select("path").collect()]
+        return [merged["path"], *paths] if merged else paths
+
+    def _publish(self, rows: DataFrame, part: str, started: datetime | None = None) -> None:
+        warehouse, tag = Warehouse(self.root), uuid.uuid4().hex
+        written = warehouse.write_version(self.reduce(rows), part, tag)
+        written.started_at = started or written.started_at
+        warehouse.commit(rows.sparkSession, tag)
 
 
 def backfill_column(

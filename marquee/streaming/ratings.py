@@ -4,10 +4,10 @@ Every job reads the raw ratings folder as a file stream, types the rows with the
 expressions as the batch load, and keeps its progress in a checkpoint folder, so a
 stopped job resumes where it stopped. Outputs are either Spark's exactly-once file sink
 or idempotent upserts made in ``foreachBatch``: replaying a micro-batch after a failure
-rewrites the same result instead of adding it twice.
+gives the same table again.
 
-State sizes: running totals keep one row per day or per movie; de-duplication keeps no
-state in memory at all and checks each batch against the (bucketed) output table.
+State sizes: running totals keep one row per day or per movie; de-duplication keeps each
+distinct row seen, on the executors' disks and in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from marquee import schemas
 from marquee.operators.stats import mean_from_parts
 from marquee.plans.loads import load_ratings
 from marquee.plans.ratings import latest_rating_per_user_movie, utc_day
-from marquee.sources.publish import has_data
-from marquee.sources.tables import BUCKET, read_keyed, upsert_keyed, with_bucket
+from marquee.sources.tables import KeyedTable
 
-RATING_KEYS = ["userid", "movieid"]
 ALL_COLUMNS = ["userid", "movieid", "rating", "timestamp"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Micro-batches after which a keyed table's changes are merged into one folder.
+MERGE_EVERY = 50
 
 
 def rating_stream(
@@ -70,16 +72,17 @@ def _replace_by_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return reduce
 
 
-def _upsert_totals(keys: list[str], target: str, buckets: int):
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-        if not has_data(spark, target):
-            from marquee.sources.tables import write_keyed
+def _totals(target: str, keys: list[str]) -> KeyedTable:
+    return KeyedTable(target, _replace_by_key(keys))
+
 
-            write_keyed(rows, target, keys, buckets)
-        else:
-            upsert_keyed(spark, target, rows, keys, _replace_by_key(keys), buckets)
+def _upserts(table: KeyedTable, tag_batches: bool = False) -> Callable[[DataFrame, int], None]:
+    """Merge each micro-batch into ``table``, with its number in ``_epoch`` if asked for."""
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        table.upsert(batch.withColumn("_epoch", F.lit(epoch).cast("bigint")) if tag_batches else batch)
+        if epoch % MERGE_EVERY == MERGE_EVERY - 1:
+            table.merge_changes(batch.sparkSession)
 
     return apply
 
@@ -91,11 +94,10 @@ def running_totals(
     target: str,
     checkpoint: str,
     once: bool = True,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Stateful totals per key; each micro-batch's updated rows are upserted by key."""
     agg = stream.groupBy(*keys).agg(*aggs)
-    w = agg.writeStream.outputMode("update").foreachBatch(_upsert_totals(keys, target, buckets))
+    w = agg.writeStream.outputMode("update").foreachBatch(_upserts(_totals(target, keys), tag_batches=True))
     return _run(_start(w, once, checkpoint).start(), once)
 
 
@@ -116,7 +118,7 @@ def daily_totals(stream: DataFrame, target: str, checkpoint: str, once: bool = T
 
 
 def read_daily_totals(spark: SparkSession, target: str) -> DataFrame:
-    t = read_keyed(spark, target)
+    t = _totals(target, ["day"]).read(spark)
     return t.select(
         "day", "rows", "rating_sum", mean_from_parts("rating_sum", "ratings").alias("mean_rating")
     )
@@ -138,57 +140,37 @@ def movie_totals(stream: DataFrame, target: str, checkpoint: str, once: bool = T
 
 
 def read_movie_totals(spark: SparkSession, target: str) -> DataFrame:
-    t = read_keyed(spark, target)
+    t = _totals(target, ["movieid"]).read(spark)
     return t.select(
         "movieid", "rows", "ratings", mean_from_parts("rating_sum", "ratings").alias("mean_rating")
     )
 
 
-def dedupe_to_table(
-    stream: DataFrame, target: str, checkpoint: str, once: bool = True, buckets: int = 16
-) -> StreamingQuery:
+def dedupe_to_table(stream: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append only first occurrences of each exact row (NULL equal to NULL).
 
-    The output table is the memory of seen rows: each micro-batch is de-duplicated,
-    anti-joined (null-safe) against the rows already written by earlier batches, and
-    written into its own batch folder, so a replayed batch overwrites its folder.
+    Rows seen are kept as keyed state in RocksDB, so a batch costs no scan of earlier ones.
     """
+    session = stream.sparkSession
+    before = session.conf.get(STATE_STORE)
+    session.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the setting that it starts with
+    try:
+        fresh = stream.select(*ALL_COLUMNS).dropDuplicates(ALL_COLUMNS)
+        w = _start(fresh.writeStream.format("parquet").outputMode("append"), once, checkpoint)
+        query = w.start(target)
+    finally:
+        session.conf.set(STATE_STORE, before)
+    return _run(query, once)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        fresh = with_bucket(batch.select(*ALL_COLUMNS).distinct(), RATING_KEYS, buckets)
-        if has_data(spark, target):
-            seen = spark.read.parquet(target).where(F.col("_batch") != epoch)
-            cond = [fresh[c].eqNullSafe(seen[c]) for c in ALL_COLUMNS + [BUCKET]]
-            fresh = fresh.join(seen, cond, "left_anti")
-        fresh.withColumn("_batch", F.lit(epoch).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("_batch", BUCKET).parquet(target)
-
-    w = stream.writeStream.foreachBatch(apply)
-    return _run(_start(w, once, checkpoint).start(), once)
 
+def current_ratings(target: str) -> KeyedTable:
+    """The table of current ratings per (user, movie) in folder ``target``."""
+    return KeyedTable(target, latest_rating_per_user_movie)
 
-def read_deduped(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*ALL_COLUMNS)
 
-
-def latest_upsert(
-    stream: DataFrame, target: str, checkpoint: str, once: bool = True, buckets: int = 64
-) -> StreamingQuery:
+def latest_upsert(stream: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the current rating per (user, movie); a late event never replaces a newer one."""
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        latest = latest_rating_per_user_movie(batch)
-        if not has_data(spark, target):
-            from marquee.sources.tables import write_keyed
-
-            write_keyed(latest, target, RATING_KEYS, buckets)
-        else:
-            upsert_keyed(spark, target, latest, RATING_KEYS, latest_rating_per_user_movie, buckets)
-
-    w = stream.writeStream.foreachBatch(apply)
+    w = stream.writeStream.foreachBatch(_upserts(current_ratings(target)))
     return _run(_start(w, once, checkpoint).start(), once)
 
 

@@ -5,10 +5,11 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans.ratings import latest_rating_per_user_movie
-from marquee.sources.tables import read_keyed
+from marquee.sources.tables import KeyedTable
 from marquee.streaming import ratings as st
 
 
@@ -20,6 +21,26 @@ def _write(folder, name, rows):
     }), f"{folder}/{name}.parquet")
 
 
+def test_merges_survive_failures_and_repeats(spark, scratch):
+    def rows(*r):
+        return spark.createDataFrame(r, "userid int, movieid int, rating double, timestamp long")
+
+    table = KeyedTable(scratch, latest_rating_per_user_movie)
+    table.upsert(rows((1, 1, 3.0, 10), (2, 1, 4.0, 10)))
+    broken = rows((1, 1, 5.0, 99)).withColumn("rating", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(broken)
+    batch = rows((1, 1, 1.0, 20), (2, 1, 2.0, 5), (3, 1, None, 7))
+    want = [(1, 1, 1.0, 20), (2, 1, 4.0, 10), (3, 1, None, 7)]
+    for _ in range(2):
+        table.upsert(batch)
+        assert sorted(map(tuple, table.read(spark).collect())) == want
+    table.merge_changes(spark)
+    assert len(table.folders(spark)) == 1 and sorted(map(tuple, table.read(spark).collect())) == want
+    table.upsert(rows((3, 1, 0.5, 8)))
+    assert sorted(map(tuple, table.read(spark).collect())) == [*want[:2], (3, 1, 0.5, 8)]
+
+
 def test_restart_and_upserts(spark, scratch):
     src = f"{scratch}/in"
     os.makedirs(src)
@@ -45,9 +66,9 @@ def test_restart_and_upserts(spark, scratch):
     raw = spark.createDataFrame(everything, "userid int, movieid int, rating double, timestamp long").withColumn(
         "rating", F.col("rating").cast("decimal(3,1)"))
     want = Counter(tuple(r) for r in latest_rating_per_user_movie(raw).collect())
-    got = read_keyed(spark, outs["latest"][0]).select("userid", "movieid", "rating", "timestamp")
+    got = st.current_ratings(outs["latest"][0]).read(spark)
     assert Counter(tuple(r) for r in got.collect()) == want
-    deduped = st.read_deduped(spark, outs["dedupe"][0])
-    assert deduped.count() == raw.distinct().count() == 6
+    deduped = spark.read.parquet(outs["dedupe"][0])
+    assert Counter(map(tuple, deduped.collect())) == Counter(map(tuple, raw.distinct().collect()))
     days = st.read_daily_totals(spark, outs["days"][0]).collect()
     assert len(days) == 1 and days[0]["rows"] == 8
