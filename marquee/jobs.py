@@ -260,17 +260,35 @@ def stratified_rating_sample(
 
 
 # Data quality -----------------------------------------------------------------
-def reconcile_counts(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
+def _loaded(spark: SparkSession, source_dir: str | Delivery, folder: str | None, *load_jobs) -> Warehouse:
+    """The warehouse in ``folder``, or a fresh one that the given loads fill."""
+    if folder is None:
+        folder = new_work_dir(spark, "warehouse")
+        for load in load_jobs:
+            load(spark, source_dir, folder)
+    return Warehouse(folder)
+
+
+def reconcile_counts(
+    spark: SparkSession, source_dir: str | Delivery, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Compare a delivery's rows with the tables in ``warehouse_dir``; without it, load them first."""
     d = _delivery(source_dir)
-    return quality.reconcile_counts(
-        d.raw_movies(spark), d.raw_keywords(spark), d.raw_credits(spark),
-        d.raw_links(spark), d.raw_ratings(spark),
-    )
+    wh = _loaded(spark, d, warehouse_dir, load_movies, load_keywords, load_credits, load_links, load_ratings)
+    raw = {name: getattr(d, name.replace("load", "raw"))(spark) for name in refresh.LOADS}
+    stored = {name: wh.current(spark, name) for name in refresh.LOADS}
+    return quality.reconcile_counts(raw, stored, {"load_movies": wh.current(spark, refresh.REJECTS)})
 
 
-def reconcile_sums(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
+def reconcile_sums(
+    spark: SparkSession, source_dir: str | Delivery, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Compare a delivery's totals with the tables in ``warehouse_dir``; without it, load them first."""
     d = _delivery(source_dir)
-    return quality.reconcile_sums(d.raw_movies(spark), d.raw_ratings(spark))
+    wh = _loaded(spark, d, warehouse_dir, load_movies, load_ratings)
+    return quality.reconcile_sums(
+        d.raw_movies(spark), d.raw_ratings(spark), wh.current(spark, "load_movies"), wh.current(spark, "load_ratings")
+    )
 
 
 def nested_parse_failures(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:

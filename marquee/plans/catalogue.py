@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import normalize_title
 from marquee.operators.components import connected_components
+from marquee.operators.pairs import pair_statistics
 from marquee.operators.ranking import top_k
 from marquee.operators.stats import sorted_rank_median
 from marquee.plans.ratings import director_links
@@ -232,19 +233,27 @@ def director_collaboration_components(credits: DataFrame) -> DataFrame:
 
 
 def keyword_cooccurrence(keywords: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` keyword-id pairs carried together by the most distinct movie ids."""
-    from marquee.operators.pairs import pair_statistics
+    """The ``k`` keyword-id pairs carried together by the most distinct movie ids.
 
+    The pairs among the ``k`` most common keywords set a bound: a keyword on fewer movies than
+    the last of their ``k`` best pairs cannot enter the result and is left out.
+    """
     carried = (
         keywords.select("id", F.explode("keywords").alias("kw"))
         .where(F.col("kw.id").isNotNull() & F.col("id").isNotNull())
         .select("id", F.col("kw.id").alias("keyword_id"))
         .distinct()
+        .checkpoint()
     )
-    stats = pair_statistics(carried, "id", "keyword_id")
-    pairs = stats.select(
-        F.col("a").alias("keyword_a"), F.col("b").alias("keyword_b"), F.col("n").alias("movies")
-    )
-    return top_k(
-        pairs, [F.col("movies").desc(), F.col("keyword_a").asc(), F.col("keyword_b").asc()], k
-    )
+
+    def best(rows: DataFrame, least: int) -> DataFrame:
+        pairs = pair_statistics(rows, "id", "keyword_id", min_common=least).select(
+            F.col("a").alias("keyword_a"), F.col("b").alias("keyword_b"), F.col("n").alias("movies")
+        )
+        return top_k(pairs, [F.col("movies").desc(), F.col("keyword_a").asc(), F.col("keyword_b").asc()], k)
+
+    counts = carried.groupBy("keyword_id").agg(F.count(F.lit(1)).alias("movies"))
+    common = top_k(counts, [F.col("movies").desc(), F.col("keyword_id").asc()], k)
+    found = best(carried.join(F.broadcast(common), "keyword_id", "left_semi"), 1)
+    pairs, least = found.agg(F.count(F.lit(1)), F.min("movies")).first()
+    return best(carried, least if pairs == k else 1)

@@ -1,12 +1,13 @@
 """Data-quality checks: reconciliation of loads with their sources, and integrity probes.
 
 Every check is an aggregate or an anti-join over the full tables; none samples rows.
-Reconciliations that need raw and typed values read the raw file once and carry the
-raw cells through the same pass as the typed ones.
+Reconciliations compare the raw files with the tables that were published from them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,46 +16,31 @@ from marquee.functions.casts import to_decimal
 from marquee.functions.text import scrub_text
 from marquee.plans import loads
 
-def _counted(name: str, source: DataFrame, target: DataFrame) -> DataFrame:
-    s = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    t = target.agg(F.count(F.lit(1)).alias("target_rows"), F.lit(0).cast("bigint").alias("rejected_rows"))
-    return s.crossJoin(t).select(F.lit(name).alias("table_name"), "*")
+
+COUNTS = ["source_rows", "target_rows", "rejected_rows"]
 
 
 def reconcile_counts(
-    raw_movies: DataFrame,
-    raw_keywords: DataFrame,
-    raw_credits: DataFrame,
-    raw_links: DataFrame,
-    raw_ratings: DataFrame,
+    raw: dict[str, DataFrame], stored: dict[str, DataFrame], rejected: dict[str, DataFrame]
 ) -> DataFrame:
-    """Rows in, rows out and rows refused per load; ``ok`` when refusals explain the gap.
+    """Raw, stored and refused rows per load; ``ok`` when refusals explain the gap.
 
-    Each side is a one-row aggregate, so the cross joins only ever combine single rows.
+    Each argument maps a load's name to rows; loads that refuse nothing need no entry in
+    ``rejected``. Stored rows are counted in the published tables, so lost rows show.
     """
-    decided = loads.movie_rows(raw_movies).select(loads.REJECT_COLUMN)
-    movies = raw_movies.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(
-        decided.agg(
-            F.count_if(F.col(loads.REJECT_COLUMN).isNull()).alias("target_rows"),
-            F.count_if(F.col(loads.REJECT_COLUMN).isNotNull()).alias("rejected_rows"),
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), *[(F.col("n") if c == column else F.lit(0)).alias(c) for c in COUNTS]
         )
-    ).select(F.lit("load_movies").alias("table_name"), "*")
-    out = movies
-    for part in (
-        _counted("load_keywords", raw_keywords, loads.load_keywords(raw_keywords)),
-        _counted("load_credits", raw_credits, loads.load_credits(raw_credits)),
-        _counted("load_links", raw_links, loads.load_links(raw_links)),
-        _counted("load_ratings", raw_ratings, loads.load_ratings(raw_ratings)),
-    ):
-        out = out.unionByName(part)
+        for column, side in zip(COUNTS, (raw, stored, rejected))
+        for name, df in side.items()
+    ]
     diff = F.col("source_rows") - F.col("target_rows")
-    return out.select(
-        "table_name",
-        "source_rows",
-        "target_rows",
-        "rejected_rows",
-        diff.alias("diff"),
-        (diff == F.col("rejected_rows")).alias("ok"),
+    return (
+        reduce(DataFrame.unionAll, counts)
+        .groupBy("table_name")
+        .agg(*[F.sum(c).alias(c) for c in COUNTS])
+        .select("*", diff.alias("diff"), (diff == F.col("rejected_rows")).alias("ok"))
     )
 
 
@@ -62,8 +48,17 @@ def _raw_number(c: str) -> Column:
     return to_decimal(scrub_text(F.col(c).cast("string")), 38, 10)
 
 
-def reconcile_sums(raw_movies: DataFrame, raw_ratings: DataFrame) -> DataFrame:
-    """Exact totals of money, rating and time columns: raw cells versus typed values.
+def _sums(df: DataFrame, table: str, columns: dict[str, str], alias: str) -> DataFrame:
+    """(table_name, column_name, exact sum) for each column and the expression it is named for."""
+    totals = df.agg(*[F.sum(e).cast("decimal(38,2)").alias(c) for c, e in columns.items()])
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias(alias)) for c in columns]
+    return totals.select(F.inline(F.array(*rows)))
+
+
+def reconcile_sums(
+    raw_movies: DataFrame, raw_ratings: DataFrame, movies: DataFrame, ratings: DataFrame
+) -> DataFrame:
+    """Exact totals of money, rating and time columns: raw cells versus the stored tables.
 
     Source sums cover the raw rows the load keeps, NULL cells skipped. ``ok`` is true
     when both sums are equal or both NULL.
@@ -76,42 +71,19 @@ def reconcile_sums(raw_movies: DataFrame, raw_ratings: DataFrame) -> DataFrame:
     kept = loads.movie_rows(with_raw, carry=("_src_budget", "_src_revenue")).where(
         F.col(loads.REJECT_COLUMN).isNull()
     )
-    m = kept.agg(
-        F.sum("_src_budget").alias("s1"),
-        F.sum("budget").alias("t1"),
-        F.sum("_src_revenue").alias("s2"),
-        F.sum("revenue").alias("t2"),
+    numbers = raw_ratings.select(
+        F.col("rating").try_cast("decimal(38,10)").alias("rating"),
+        F.col("timestamp").try_cast("decimal(38,0)").alias("timestamp"),
     )
-    typed = loads.load_ratings(raw_ratings)
-    r = raw_ratings.select(
-        F.col("rating").try_cast("decimal(38,10)").alias("_sr"),
-        F.col("timestamp").try_cast("decimal(38,0)").alias("_st"),
-    ).agg(F.sum("_sr").alias("s3"), F.sum("_st").alias("s4"))
-    t = typed.agg(F.sum("rating").alias("t3"), F.sum("timestamp").alias("t4"))
-    both = m.crossJoin(r).crossJoin(t)
-    rows = [
-        ("load_movies", "budget", "s1", "t1"),
-        ("load_movies", "revenue", "s2", "t2"),
-        ("load_ratings", "rating", "s3", "t3"),
-        ("load_ratings", "timestamp", "s4", "t4"),
-    ]
-    stacked = both.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(tn).alias("table_name"),
-                        F.lit(cn).alias("column_name"),
-                        F.col(s).cast("decimal(38,2)").alias("source_sum"),
-                        F.col(g).cast("decimal(38,2)").alias("target_sum"),
-                    )
-                    for tn, cn, s, g in rows
-                ]
-            )
-        )
+    rated, money = {c: c for c in ("rating", "timestamp")}, {c: c for c in ("budget", "revenue")}
+    source = _sums(kept, "load_movies", {c: f"_src_{c}" for c in money}, "source_sum").unionAll(
+        _sums(numbers, "load_ratings", rated, "source_sum")
+    )
+    target = _sums(movies, "load_movies", money, "target_sum").unionAll(
+        _sums(ratings, "load_ratings", rated, "target_sum")
     )
     same = F.col("source_sum").eqNullSafe(F.col("target_sum"))
-    return stacked.select("*", same.alias("ok"))
+    return source.join(target, ["table_name", "column_name"]).select("*", same.alias("ok"))
 
 
 def _present(raw: Column) -> Column:

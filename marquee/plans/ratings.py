@@ -74,12 +74,24 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_per_month(ratings: DataFrame) -> DataFrame:
-    """Per UTC month: rows, distinct users and movies, mean rating."""
-    return ratings.groupBy(utc_month("timestamp").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("userid").alias("users"),
-        F.count_distinct("movieid").alias("movies"),
-        exact_mean("rating").alias("mean_rating"),
+    """Per UTC month: rows, distinct users and movies, mean rating.
+
+    Events are reduced to one row per month and user, and per month and movie, before the
+    shuffle; the monthly rows are then joined.
+    """
+    month = utc_month("timestamp").alias("month")
+    users = (
+        ratings.groupBy(month, "userid")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("_n"), F.sum("rating").alias("_s"))
+        .groupBy("month")
+        .agg(F.sum("rows").alias("rows"), F.count("userid").alias("users"), F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
+    )
+    movies = (
+        ratings.select(month, "movieid").distinct()
+        .groupBy(F.col("month").alias("_month")).agg(F.count("movieid").alias("movies"))
+    )
+    return users.join(movies, F.col("month").eqNullSafe(F.col("_month"))).select(
+        "month", "rows", "users", "movies", mean_from_parts("_s", "_n").alias("mean_rating")
     )
 
 
@@ -306,8 +318,8 @@ def movie_pair_similarity(ratings: DataFrame, min_common: int = 20) -> DataFrame
     from marquee.operators.pairs import pair_statistics
 
     current = latest_rating_per_user_movie(ratings).where(F.col("rating").isNotNull())
-    stats = pair_statistics(current, "userid", "movieid", "rating")
-    return stats.where(F.col("n") >= min_common).select(
+    stats = pair_statistics(current, "userid", "movieid", "rating", min_common)
+    return stats.select(
         F.col("a").cast("int").alias("movie_a"),
         F.col("b").cast("int").alias("movie_b"),
         F.col("n").alias("common_users"),
