@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps; ``run`` writes each
 result as Parquet into the cluster's shared folder and reads it again for the next stage.
+
+Defined results: NULL and empty texts are clean, and one of them stays, as near duplicates of
+each other; rows without an id are kept like others; an empty table gives an empty one; extra
+columns pass through.
 """
 
 from __future__ import annotations
@@ -41,9 +45,10 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece ids of each document, and the text they decode to."""
+    """Piece ids of each document, and the text they decode to, in place of columns so named."""
     coded = sentencepiece_fst.encode_and_decode(docs, tokenizer("piece_bpe_32k.model"))
-    return coded.select("row.*", "ids", "n_tokens", "decoded")
+    own = ["ids", "n_tokens", "decoded"]
+    return coded.select(*[F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in {"text", *own}], *own)
 
 
 STAGES = [
