@@ -152,7 +152,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, blocks: int = 4) ->
     distinct = (
         rows.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull())
         .groupBy("embedding")
-        .agg(F.min("vec_id").alias("vector"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("vector", F.monotonically_increasing_id())  # ids may repeat, these don't
         .checkpoint()
     )
     kind = distinct.schema["embedding"].dataType.simpleString()
@@ -170,10 +171,12 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, blocks: int = 4) ->
         distinct.select(F.col("vector").alias("node")), found.select(F.col("vector").alias("a"), F.col("other").alias("b"))
     )
     links = found.groupBy("vector").agg(F.sum("links").alias("links"))
-    named = distinct.join(links, "vector", "left").join(label.withColumnRenamed("node", "vector"), "vector").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component"
+    grouped = distinct.join(label.withColumnRenamed("node", "vector"), "vector").checkpoint()
+    names = grouped.groupBy("component").agg(F.min("first").alias("name"))
+    named = grouped.join(links, "vector", "left").join(names, "component").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "name"
     )
     return rows.join(named, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
+        F.coalesce("name", "vec_id").alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
