@@ -53,14 +53,15 @@ def by_group(
 
     A group that outgrows ``rows`` is passed to ``shrink``, which returns a finished part
     of the output and the fewer rows that still matter; the finished part is yielded as a
-    RecordBatch, whole groups as a Table.
+    RecordBatch, whole groups as a Table. What stays of a group must double before it is
+    joined and shrunk again, so that the work grows with the rows and not with their square.
     """
     held: list[pa.Table] = []
-    count = 0
+    count, enough = 0, rows
     for batch in batches:
         held.append(pa.Table.from_batches([batch]))
         count += batch.num_rows
-        if count < rows:
+        if count < enough:
             continue
         table = pa.concat_tables(held).combine_chunks()
         keys = table.column(key).to_numpy()
@@ -72,6 +73,7 @@ def by_group(
             done, table = shrink(table)
             yield done
         held, count = [table], table.num_rows
+        enough = max(rows, 2 * count)
     if count:
         yield pa.concat_tables(held).combine_chunks()
 

@@ -10,8 +10,12 @@ choose equal prefixes and neighbouring suffixes of a document mostly choose the
 travel as one row. Paths are named by hashes: 64 bits for the prefix and 48 more for the
 window. Groups that a common passage makes large are thinned before the shuffle and again
 while they are read: a suffix whose path was seen already is marked at once, and one
-suffix of each path stays for the others to meet. A group's memory is thus bounded by its
-distinct paths.
+suffix of each path stays for the others to meet.
+
+A phrase shorter than the window, with other text around it in each document, gives a group
+of many distinct paths that cannot be thinned. A first pass therefore counts the suffixes of
+each prefix, and groups over ``GROUP`` are dealt by the whole window instead. Each of those
+groups has one path and thins to one suffix, so no group outgrows a task's memory.
 
 Defined results: NULL and empty texts have no words; texts shorter than the window lose
 nothing; repeated rows repeat each other's text, so all their windows go; an empty table
@@ -33,6 +37,10 @@ from pyspark.sql import types as T
 from marquee.llm.blocks import by_bytes, by_group, raw_bytes
 
 LABEL_BYTES = 6
+#: Suffixes from which a group is dealt by whole windows.
+GROUP = 1_000_000
+#: Prefixes are counted in 2 ** BUCKET_BITS buckets; all groups of a bucket over GROUP count as large.
+BUCKET_BITS = 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _WORD_AND_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
@@ -100,27 +108,62 @@ def _spans(repeated: np.ndarray, run_of: np.ndarray, at: np.ndarray) -> tuple[np
     return run_of[hit[first]], at[hit[first]], np.diff(np.append(first, len(hit)))
 
 
-def _suffix_runs(window: int, prefix: int):
+def _suffixes(batch: pa.RecordBatch, window: int, prefix: int) -> tuple[np.ndarray, ...] | None:
+    """Rows with a whole window; of each of their suffixes: which of the rows, position, path, prefix."""
+    hashes, lengths = [], []
+    for text in raw_bytes(batch, "text"):
+        words = text.split()
+        lengths.append(len(words))
+        if len(words) >= window:
+            hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+    lengths = np.array(lengths)
+    rows = np.flatnonzero(lengths >= window)
+    if not len(rows):
+        return None
+    lengths = lengths[rows]
+    words = np.concatenate(hashes)
+    ends = np.cumsum(lengths)
+    doc = np.repeat(np.arange(len(rows)), lengths - window + 1)
+    at = np.arange(len(doc)) - np.repeat(np.cumsum(lengths - window + 1) - (lengths - window + 1), lengths - window + 1)
+    start = at + (ends - lengths)[doc]
+    least = _least(_mixed(_rolling(words, prefix)), window - prefix + 1)[start]
+    return rows, doc, at, _rolling(words, window)[start], least
+
+
+def _bucket(least: np.ndarray) -> np.ndarray:
+    # least values crowd at the low end, so they are mixed again
+    return (_mixed(least * _BASE) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _bucket_sizes(window: int, prefix: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in by_bytes(batches, "text"):
+            found = _suffixes(batch, window, prefix)
+            if found:
+                sizes += np.bincount(_bucket(found[-1]), minlength=len(sizes))
+        used = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(sizes[used])], ["bucket", "n"])
+
+    return run
+
+
+def _large_buckets(rows: DataFrame, window: int, prefix: int, group: int) -> np.ndarray:
+    """Sorted buckets of prefixes with over ``group`` suffixes; at most 2 ** BUCKET_BITS."""
+    sizes = rows.select("text").mapInArrow(_bucket_sizes(window, prefix), "bucket int, n long")
+    large = sizes.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") > group)
+    return np.sort(large.select("bucket").toArrow().column("bucket").to_numpy())
+
+
+def _suffix_runs(window: int, prefix: int, large: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
-            hashes, lengths = [], []
-            for text in raw_bytes(batch, "text"):
-                words = text.split()
-                lengths.append(len(words))
-                if len(words) >= window:
-                    hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-            lengths = np.array(lengths)
-            rows = np.flatnonzero(lengths >= window)
-            if not len(rows):
+            found = _suffixes(batch, window, prefix)
+            if not found:
                 continue
-            lengths = lengths[rows]
-            words = np.concatenate(hashes)
-            ends = np.cumsum(lengths)
-            doc = np.repeat(np.arange(len(rows)), lengths - window + 1)
-            at = np.arange(len(doc)) - np.repeat(np.cumsum(lengths - window + 1) - (lengths - window + 1), lengths - window + 1)
-            start = at + (ends - lengths)[doc]
-            paths = _rolling(words, window)[start]
-            least = _least(_mixed(_rolling(words, prefix)), window - prefix + 1)[start]
+            rows, doc, at, paths, least = found
+            if len(large):
+                least = np.where(np.isin(_bucket(least), large), least ^ _mixed(paths), least)
             repeated, first = _repeats(paths)
             cut = np.ones(len(doc), bool)
             cut[1:] = (doc[1:] != doc[:-1]) | (least[1:] != least[:-1])
@@ -189,7 +232,7 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield part if isinstance(part, pa.RecordBatch) else _subtree(part)[0]
 
 
-def repeated_spans(docs: DataFrame, window: int = 35, prefix: int = 8) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 35, prefix: int = 8, group: int = GROUP) -> DataFrame:
     """Stretches of words that lie in repeated windows.
 
     ``docs`` has doc_id and text. Returns (id, digest, start, n): n windows from word
@@ -197,7 +240,8 @@ def repeated_spans(docs: DataFrame, window: int = 35, prefix: int = 8) -> DataFr
     rows with the same id apart. A stretch can come more than once.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("digest"), "text")
-    runs = rows.mapInArrow(_suffix_runs(window, prefix), _RUNS)
+    large = _large_buckets(rows, window, prefix, group)
+    runs = rows.mapInArrow(_suffix_runs(window, prefix, large), _RUNS)
     return (
         runs.repartition("prefix")
         .sortWithinPartitions("prefix")
@@ -234,14 +278,14 @@ def _cut(window: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, prefix: int = 8) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, prefix: int = 8, group: int = GROUP) -> DataFrame:
     """Cut every word that lies in a window of ``window`` words occurring elsewhere.
 
     Returns one row per input row: ``row`` (all other columns as a struct), ``text`` (what is
     left, in its own layout), ``n_words`` and ``n_removed``.
     """
     spans = (
-        repeated_spans(docs, window, prefix)
+        repeated_spans(docs, window, prefix, group)
         .groupBy("id", "digest")
         .agg(F.collect_set(F.struct("start", "n")).alias("spans"))
     )

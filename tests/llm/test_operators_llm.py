@@ -160,13 +160,14 @@ def test_simhash_groups(spark):
     assert kept.columns == docs.columns
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("group", [substring_dedup.GROUP, 20, 0])
+def test_repeated_passages_match_brute_force(spark, group):
     shared = prose(9, 12)
     texts = [f"{prose(i, i)} {shared if i % 2 else ''}\n{prose(i + 50, 9)}" for i in range(14)] + ["ha " * 30, prose(5, 9), *ODD]
     docs = documents(spark, texts)
     words = [(t or "").encode().split() for t in texts]
     at = [tuple(w[i : i + 6]) for w in words for i in range(len(w) - 5)]
-    for row in substring_dedup.remove_repeats(docs, window=6, prefix=3).collect():
+    for row in substring_dedup.remove_repeats(docs, window=6, prefix=3, group=group).collect():
         found = words[row.row.doc_id]
         gone = {k for i in range(len(found) - 5) if at.count(tuple(found[i : i + 6])) > 1 for k in range(i, i + 6)}
         assert (row.text or "").encode().split() == [w for i, w in enumerate(found) if i not in gone]
@@ -174,6 +175,18 @@ def test_repeated_passages_match_brute_force(spark):
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_phrase_does_not_fill_one_group(spark):
+    phrase = prose(7, 20)
+    docs = documents(spark, [f"{prose(i, 40)} {phrase} {prose(i + 1000, 40)}" for i in range(400)]).repartition(4)
+    largest = []
+    for group in (substring_dedup.GROUP, 500):
+        large = substring_dedup._large_buckets(docs, 35, 8, group)
+        runs = docs.selectExpr("doc_id AS id", "digest", "text").mapInArrow(substring_dedup._suffix_runs(35, 8, large), substring_dedup._RUNS)
+        sizes = runs.where("paths IS NOT NULL").groupBy("prefix").agg(F.sum("n").alias("n"))
+        largest.append(sizes.agg(F.max("n")).first()[0])
+    assert largest[0] > 500 >= largest[1]
+
+
 def test_benchmark_leaks(spark):
     items = [(i, f"{prose(100 + i, 20).capitalize()}. {prose(200 + i, 4)}") for i in range(20)] + [(90, None), (91, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
