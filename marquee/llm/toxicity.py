@@ -36,8 +36,8 @@ REPEATS, LEVEL = 4, 9
 THRESHOLD = 2
 #: Words of ordinary text in both dictionaries.
 BACKGROUND = 10_000
-#: A toxic word's log-likelihood ratio: at least this (p = 0.001) and this share of the highest.
-LEAST_RATIO, LEAST_SHARE = 10.83, 0.06
+#: Share of the words taken as typical of toxic text that may be there by chance.
+FALSE_WORDS = 0.001
 _EDGES = b".,;:!?\"'()[]"
 #: Windows whose difference a task keeps between blocks.
 KEPT = 800_000
@@ -89,8 +89,32 @@ def _features(saved: list[int]) -> list[float]:
     return [float(top[0]), float(top[:3].sum()) / 3, math.log1p(over), over / len(top)]
 
 
+def _texts_of_words(texts: list[list[bytes]]) -> Counter[bytes]:
+    """In how many texts each word occurs; copied passages count once.
+
+    Copies are no further evidence that a word is typical. A word counts as copied where it
+    came before with the same three words on its left or on its right, so that copies with
+    single changed words are seen too.
+    """
+    number: dict[bytes, int] = {}
+    words = np.array([number.setdefault(w, len(number)) for found in texts for w in found], np.uint64)
+    text = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(found) for found in texts])
+    around = np.pad(words + np.uint64(1), 3)
+    new = np.ones(len(words), bool)
+    for side in (range(4), range(3, 7)):
+        context = np.zeros(len(words), np.uint64)
+        for i in side:
+            context = (context ^ around[i : i + len(words)]) * np.uint64(0x9E3779B97F4A7C15)
+            context ^= context >> np.uint64(32)
+        first = np.zeros(len(words), bool)
+        first[np.unique(context, return_index=True)[1]] = True
+        new &= first
+    found = np.unique(text[new] * np.uint64(len(number)) + words[new]) % np.uint64(max(1, len(number)))
+    return Counter(dict(zip(number, np.bincount(found.astype(np.int64), minlength=len(number)).tolist())))
+
+
 def _ratio(a: int, n: int, b: int, m: int) -> float:
-    """Signed log-likelihood ratio of seeing a word in a of n and in b of m documents."""
+    """Signed log-likelihood ratio of seeing a word a times among n and b times among m."""
 
     def term(k: int, total: int, p: float) -> float:
         return (k * math.log(p) if k else 0.0) + ((total - k) * math.log(1 - p) if total > k else 0.0)
@@ -100,6 +124,18 @@ def _ratio(a: int, n: int, b: int, m: int) -> float:
     return found if a / n > b / m else -found
 
 
+def _significant(ratio: dict[bytes, float]) -> list[bytes]:
+    """Words typical of toxic text, the most typical last, by Benjamini and Hochberg's step-up test.
+
+    The bar depends on how many words are tested and significant, not on how strong the
+    strongest are, so the insults of a rare language stay beside those of a common one.
+    """
+    ranked = sorted(ratio, key=lambda w: (-ratio[w], w))
+    chance = [math.erfc(math.sqrt(max(ratio[w], 0.0) / 2)) for w in ranked]
+    passed = [i for i, p in enumerate(chance, 1) if p <= FALSE_WORDS * i / len(ranked)]
+    return ranked[: max(passed, default=0)][::-1]
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 40) -> np.ndarray:
     """Weights (the last is the constant) by Newton's method."""
     x = np.column_stack([x, np.ones(len(x))])
@@ -114,18 +150,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 40)
 def train(texts: list[bytes], toxic: list[bool]) -> Model:
     """Dictionaries and calibration from labelled texts."""
     windows = [_windows(t) for t in texts]
-    seen: dict[bool, Counter[bytes]] = {True: Counter(), False: Counter()}
-    for found, label in zip(windows, toxic):
-        seen[label].update(set(found))
     n = sum(toxic)
     m = len(toxic) - n
     if not n or not m:
         share = (n + 0.5) / (n + m + 1)
         return Model(b" ", b" ", np.zeros(4), np.ones(4), np.array([0, 0, 0, 0, math.log(share / (1 - share))]))
-    ratio = {w: _ratio(a, n, seen[False][w], m) for w, a in seen[True].items() if a > 1 and w}
-    least = max(LEAST_RATIO, LEAST_SHARE * max(ratio.values(), default=0.0))
-    typical = sorted((w for w, r in ratio.items() if r >= least), key=lambda w: (ratio[w], w))
-    common = sorted(seen[False].items(), key=lambda x: (-x[1], x[0]))[:BACKGROUND]
+    there, elsewhere = (_texts_of_words([w for w, t in zip(windows, toxic) if t == label]) for label in (True, False))
+    sizes = max(1, there.total()), max(1, elsewhere.total())  # of words, as longer texts have more of each
+    ratio = {w: _ratio(a, sizes[0], elsewhere[w], sizes[1]) for w, a in there.items() if a > 1 and w}
+    typical = _significant(ratio)
+    seen = Counter(w for found, label in zip(windows, toxic) if not label for w in set(found))
+    common = sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:BACKGROUND]
     ordinary = b" " + b" ".join(w for w, _ in common) + b" "
     model = Model(ordinary, b" " + b" ".join(typical) + ordinary, np.zeros(4), np.ones(4), np.zeros(5))
     distance = Distance(model.ordinary, model.toxic)

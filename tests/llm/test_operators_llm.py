@@ -90,6 +90,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train([b"a"], [False]).weights[-1] < 0
 
 
+def test_toxic_words_of_a_rare_language_are_learnt():
+    # invented words that stand for insults, a few texts in a second language among many in the first
+    def text(i, insult):
+        rare = i % 40 < 2
+        found = [w[::-1] + "x" if rare else w for w in prose(i, 40).split()]
+        return " ".join([*found, ("vuxolp" if rare else "zorgish") if insult else found[0]]).encode()
+
+    toxic = [i % 2 == 0 for i in range(1200)]
+    model = toxicity.train([text(i, t) for i, t in enumerate(toxic)], toxic)
+    assert b" zorgish " in model.toxic and b" vuxolp " in model.toxic
+    assert b"zorgish" not in model.ordinary and b"vuxolp" not in model.ordinary
+    assert np.isfinite(toxicity.train([b"a b", b""], [True, False]).weights).all()
+
+
 def test_language_model(spark):
     docs = documents(spark, [prose(i % 40, 50) for i in range(60)] + ODD)
     model = kneser_ney.count(docs)
