@@ -10,6 +10,8 @@ then its bound over the block, then its exact scores. No passage over the thresh
 
 A retrieved item counts as leaked if both its question and its answer (the last sentence, if
 there are several) share at least ``overlap`` of their five-word shingles with the passage.
+One changed word can break most shingles of a short part. Parts under ``SHORT`` words therefore
+also count by single words, at the place where the rest of the item puts them.
 
 Words are lower-cased runs between white space and ASCII punctuation.
 
@@ -34,6 +36,8 @@ from marquee.llm.blocks import by_bytes, raw_bytes
 
 K1, B = 1.2, 0.75
 BLOCK, SHINGLE = 8, 5
+#: From this many words on, one changed word leaves half of a part's shingles whole.
+SHORT = 3 * SHINGLE - 1
 #: Bytes of benchmark text that are indexed and sent to the tasks at once.
 SLICE_BYTES = 16 << 20
 _WORDS = bytes.maketrans((string.punctuation + string.ascii_uppercase).encode(), (" " * 32 + string.ascii_lowercase).encode())
@@ -56,14 +60,28 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return question or answer, answer or question
 
 
+def _words_in_place(item: list[bytes], part: slice, passage: list[bytes]) -> float:
+    """Share of an item's part that stands, give or take a word, where most of the item's words put it."""
+    places = defaultdict(list)
+    for k, w in enumerate(item):
+        places[w].append(k)
+    shifts = Counter(i - k for i, w in enumerate(passage) for k in places.get(w, ()))
+    if not shifts:
+        return 0.0
+    shift = max(shifts, key=lambda x: (shifts[x], -x))
+    near = Counter(passage[max(0, part.start + shift - 1) : max(0, part.stop + shift + 1)])
+    return (Counter(item[part]) & near).total() / (part.stop - part.start)
+
+
 class Index:
     """Inverted index of benchmark items (item_id, text) in blocks."""
 
     def __init__(self, items: list[tuple[int, str]], share: float, overlap: float):
         self.overlap = overlap
-        self.items = [(i, words(t.encode()), *map(_shingles, question_and_answer(t))) for i, t in items]
+        self.items = [(i, words(t.encode()), *question_and_answer(t)) for i, t in items]
         self.items = sorted((x for x in self.items if x[1]), key=lambda x: len(x[1]))
         self.longest = max((len(x[1]) for x in self.items), default=0)
+        self.shingles = [tuple(map(_shingles, x[2:])) for x in self.items]
         df = Counter(w for x in self.items for w in set(x[1]))
         n, mean = len(self.items), sum(len(x[1]) for x in self.items) / max(1, len(self.items))
         self.impacts, self.least = [], []
@@ -88,6 +106,17 @@ class Index:
             self.blocks.append(most)
         self.essential = dict(essential)
 
+    def _shared(self, item: int, part: int, shingles: set[tuple[bytes, ...]], passage: list[bytes]) -> float:
+        """How much of an item's question (0) or answer (1) a passage has."""
+        own = self.shingles[item][part]
+        common = sum(s in shingles for s in own) / len(own)
+        _, whole, *parts = self.items[item]
+        n = len(parts[part])
+        if common >= self.overlap or n >= SHORT:
+            return common
+        start = len(whole) - n if part else 0
+        return max(common, _words_in_place(whole, slice(start, start + n), passage))
+
     def leaks(self, text: bytes) -> dict[int, tuple[float, float]]:
         """Leaked items by position: their score as a share of their own, and the overlap."""
         found = words(text)
@@ -112,8 +141,7 @@ class Index:
                 if score < self.least[item]:
                     continue
                 shingles = shingles or _all_shingles(found[passage * step : (passage + 2) * step])
-                _, _, question, answer = self.items[item]
-                common = min(sum(s in shingles for s in part) / len(part) for part in (question, answer))
+                common = min(self._shared(item, part, shingles, found[passage * step : (passage + 2) * step]) for part in (0, 1))
                 if common >= self.overlap:
                     out[item] = max(out.get(item, (0.0, 0.0)), (score / sum(impact.values()), common))
         return out

@@ -212,6 +212,18 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(20, 2), (20, 4), (20, 9), (20, 13), (4, 20), (6, 6)])
+def test_benchmark_items_with_one_changed_word_are_found(sizes):
+    question, answer = (prose(300 + i, n) for i, n in enumerate(sizes))
+    others = [(i, f"{prose(400 + i, 20)}. {prose(500 + i, 4)}") for i in range(1, 20)]
+    index = decontamination.Index([(0, f"{question}. {answer.capitalize()}."), *others], 0.5, 0.5)
+    copied = f"{question} {answer}".split()
+    for i in range(len(copied)):
+        text = " ".join([prose(1, 50), *copied[:i], "changed", *copied[i + 1 :], prose(2, 50)])
+        assert 0 in {index.items[k][0] for k in index.leaks(text.encode())}
+    assert 0 not in {index.items[k][0] for k in index.leaks(f"{prose(1, 50)} {question} {'other ' * 50}".encode())}
+
+
 def test_vector_groups_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((30, 16))
