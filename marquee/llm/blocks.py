@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def usable_vector(value: Column) -> Column:
+    """Whether an array has components, all of them finite and not all zero."""
+    finite = F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return F.coalesce((F.size(value) > 0) & finite & F.exists(value, lambda v: v != 0), F.lit(False))
+
+
 def by_bytes(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 12 << 20
 ) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from marquee.llm import (
     substring_dedup,
     token_counts,
     toxicity,
+    vantage_points,
     vector_join,
     warc,
 )
@@ -94,6 +95,11 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_join.near_duplicates(read_table(spark, folder, "embeddings"), cosine=0.9)
 
 
+def nearest_vectors(spark: SparkSession, folder: str, relax: float = 1.0) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every 20th one."""
+    return vantage_points.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, relax=relax)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that occur in the documents."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
