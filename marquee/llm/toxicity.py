@@ -1,6 +1,6 @@
 """Toxic documents by compression distance.
 
-Two zstandard dictionaries are trained on labelled text: one on ordinary text, one that adds
+Two zstandard dictionaries are made from labelled text: one of ordinary words, one that adds
 the words typical of toxic text. A window that belongs to toxic text compresses to fewer bytes
 with the second. Windows are single words, written ``REPEATS`` times so that the codec's fixed
 costs do not hide the difference; inflected and compound forms still match in part. The
@@ -18,14 +18,14 @@ columns pass through in ``row``.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,8 @@ THRESHOLD = 2
 BACKGROUND = 10_000
 #: Share of the words taken as typical of toxic text that may be there by chance.
 FALSE_WORDS = 0.001
+#: Log-likelihood ratio that no word under it can pass that test with.
+LEAST_RATIO = 10.8
 _EDGES = b".,;:!?\"'()[]"
 #: Windows whose difference a task keeps between blocks.
 KEPT = 800_000
@@ -77,6 +79,10 @@ class Distance:
             text = (b" " + window) * REPEATS + b" "
             self.known[window] = len(a(text)) - len(b(text))
 
+    def features(self, windows: list[bytes]) -> list[float]:
+        self.learn(set(windows))
+        return _features(list(map(self.known.__getitem__, windows)))
+
 
 def _windows(text: bytes) -> list[bytes]:
     return [w.strip(_EDGES) for w in text.lower().split()]
@@ -89,50 +95,77 @@ def _features(saved: list[int]) -> list[float]:
     return [float(top[0]), float(top[:3].sum()) / 3, math.log1p(over), over / len(top)]
 
 
-def _texts_of_words(texts: list[list[bytes]]) -> Counter[bytes]:
-    """In how many texts each word occurs; copied passages count once.
+_WORDS = "toxic boolean, text long, at int, word binary, left long, right long"
+
+
+def _in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of the texts with hashes of it and the three words on its left, and on its right."""
+    kinds = [pa.bool_(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64()]
+    for batch in by_bytes(batches, "text", 1 << 20):
+        for toxic, number, text in zip(batch.column("toxic").to_pylist(), batch.column("number").to_pylist(), raw_bytes(batch, "text")):
+            words = _windows(text)
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+            around = np.pad(hashes, 3, constant_values=np.uint64(number % (1 << 64)))  # texts that merely end alike are no copies
+            sides = []
+            for side in (range(4), range(3, 7)):
+                context = np.zeros(len(words), np.uint64)
+                for i in side:
+                    context = (context ^ around[i : i + len(words)]) * np.uint64(0x9E3779B97F4A7C15)
+                    context ^= context >> np.uint64(32)
+                sides.append(context.view(np.int64))
+            columns = [[toxic] * len(words), [number] * len(words), np.arange(len(words)), words, *sides]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["toxic", "text", "at", "word", "left", "right"])
+
+
+def _texts_of_words(texts: DataFrame) -> DataFrame:
+    """(word, toxic, texts): in how many toxic or other texts each word occurs; copied passages count once.
 
     Copies are no further evidence that a word is typical. A word counts as copied where it
     came before with the same three words on its left or on its right, so that copies with
     single changed words are seen too.
     """
-    number: dict[bytes, int] = {}
-    words = np.array([number.setdefault(w, len(number)) for found in texts for w in found], np.uint64)
-    text = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(found) for found in texts])
-    around = np.pad(words + np.uint64(1), 3)
-    new = np.ones(len(words), bool)
-    for side in (range(4), range(3, 7)):
-        context = np.zeros(len(words), np.uint64)
-        for i in side:
-            context = (context ^ around[i : i + len(words)]) * np.uint64(0x9E3779B97F4A7C15)
-            context ^= context >> np.uint64(32)
-        first = np.zeros(len(words), bool)
-        first[np.unique(context, return_index=True)[1]] = True
-        new &= first
-    found = np.unique(text[new] * np.uint64(len(number)) + words[new]) % np.uint64(max(1, len(number)))
-    return Counter(dict(zip(number, np.bincount(found.astype(np.int64), minlength=len(number)).tolist())))
-
-
-def _ratio(a: int, n: int, b: int, m: int) -> float:
+    found = texts.mapInArrow(_in_context, _WORDS)
+    for side in ("left", "right"):
+        first = F.min(F.struct("text", "at", "word", *(["right"] if side == "left" else []))).alias("first")
+        found = found.groupBy("toxic", side).agg(first).select("toxic", "first.*")
+    return found.where("word != X''").groupBy("word", "toxic").agg(F.count_distinct("text").alias("texts"))
+
+
+def _ratio(a: Column, n: Column, b: Column, m: Column) -> Column:
     """Signed log-likelihood ratio of seeing a word a times among n and b times among m."""
 
-    def term(k: int, total: int, p: float) -> float:
-        return (k * math.log(p) if k else 0.0) + ((total - k) * math.log(1 - p) if total > k else 0.0)
+    def term(k: Column, total: Column, p: Column) -> Column:
+        return F.when(k > 0, k * F.ln(p)).otherwise(0.0) + F.when(total > k, (total - k) * F.ln(1 - p)).otherwise(0.0)
 
     together = (a + b) / (n + m)
     found = 2 * (term(a, n, a / n) + term(b, m, b / m) - term(a, n, together) - term(b, m, together))
-    return found if a / n > b / m else -found
+    return F.when(a / n > b / m, found).otherwise(-found)
 
 
-def _significant(ratio: dict[bytes, float]) -> list[bytes]:
-    """Words typical of toxic text, the most typical last, by Benjamini and Hochberg's step-up test.
+def _typical(texts: DataFrame) -> list[bytes]:
+    """Words typical of toxic text, the most typical last.
+
+    Words are weighed in Spark; only those that may pass the test come to the driver.
+    """
+    words = _texts_of_words(texts).groupBy("word").agg(
+        *[F.coalesce(F.sum(F.when(F.col("toxic") == t, F.col("texts"))), F.lit(0)).alias(n) for t, n in ((True, "there"), (False, "elsewhere"))]
+    ).checkpoint()
+    # of words, as longer texts have more of each
+    n, m = words.agg(F.greatest(F.sum("there"), F.lit(1)), F.greatest(F.sum("elsewhere"), F.lit(1))).first() or (1, 1)
+    tested = words.where("there > 1").withColumn("ratio", _ratio(F.col("there"), F.lit(n), F.col("elsewhere"), F.lit(m)))
+    likely = tested.where(F.col("ratio") > LEAST_RATIO).select("word", "ratio").collect()
+    return _significant({bytes(r["word"]): r["ratio"] for r in likely}, tested.count())
+
+
+def _significant(ratio: dict[bytes, float], tested: int) -> list[bytes]:
+    """Those of ``tested`` words that pass Benjamini and Hochberg's step-up test, the least likely chance last.
 
     The bar depends on how many words are tested and significant, not on how strong the
     strongest are, so the insults of a rare language stay beside those of a common one.
     """
     ranked = sorted(ratio, key=lambda w: (-ratio[w], w))
     chance = [math.erfc(math.sqrt(max(ratio[w], 0.0) / 2)) for w in ranked]
-    passed = [i for i, p in enumerate(chance, 1) if p <= FALSE_WORDS * i / len(ranked)]
+    passed = [i for i, p in enumerate(chance, 1) if p <= FALSE_WORDS * i / tested]
     return ranked[: max(passed, default=0)][::-1]
 
 
@@ -147,54 +180,65 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 40)
     return w
 
 
-def train(texts: list[bytes], toxic: list[bool]) -> Model:
-    """Dictionaries and calibration from labelled texts."""
-    windows = [_windows(t) for t in texts]
-    n = sum(toxic)
-    m = len(toxic) - n
-    if not n or not m:
-        share = (n + 0.5) / (n + m + 1)
-        return Model(b" ", b" ", np.zeros(4), np.ones(4), np.array([0, 0, 0, 0, math.log(share / (1 - share))]))
-    there, elsewhere = (_texts_of_words([w for w, t in zip(windows, toxic) if t == label]) for label in (True, False))
-    sizes = max(1, there.total()), max(1, elsewhere.total())  # of words, as longer texts have more of each
-    ratio = {w: _ratio(a, sizes[0], elsewhere[w], sizes[1]) for w, a in there.items() if a > 1 and w}
-    typical = _significant(ratio)
-    seen = Counter(w for found, label in zip(windows, toxic) if not label for w in set(found))
-    common = sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:BACKGROUND]
-    ordinary = b" " + b" ".join(w for w, _ in common) + b" "
-    model = Model(ordinary, b" " + b" ".join(typical) + ordinary, np.zeros(4), np.ones(4), np.zeros(5))
-    distance = Distance(model.ordinary, model.toxic)
-    rows = []
-    for found in windows:
-        distance.learn(set(found))
-        rows.append(_features(list(map(distance.known.__getitem__, found))))
-    x = np.array(rows)
-    model.centre, model.scale = x.mean(axis=0), x.std(axis=0) + 1e-9
-    model.weights = _logistic((x - model.centre) / model.scale, np.array(toxic, float))
-    return model
+def _measured(model: Model):
+    """Features of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distance = Distance(model.ordinary, model.toxic)
+        for batch in by_bytes(batches, "text"):
+            features = [distance.features(_windows(t)) for t in raw_bytes(batch, "text")]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(features, pa.list_(pa.float64()))], ["toxic", "features"])
+
+    return run
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Model:
-    """Train on at most ``sample`` labelled documents (doc_id, toxic)."""
+    """Train on at most ``sample`` labelled documents (doc_id, toxic).
+
+    Words are counted and features computed in tasks. The driver receives the significant words,
+    the ``BACKGROUND`` commonest ones and four numbers per document, however long the texts are.
+    """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.max("toxic").cast("boolean").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
-    found = rows.select(F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"), "toxic").toArrow()
-    return train(found.column("text").to_pylist(), [bool(t) for t in found.column("toxic").to_pylist()])
+    # of rows with the same id the one with the least text hash, so that a lost task finds it again
+    texts = (
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic").agg(F.min(F.struct(F.xxhash64("text"), F.coalesce("text", F.lit("")).alias("text")))["text"].alias("text"))
+        .select(F.xxhash64("doc_id").alias("number"), "toxic", "text").repartition("number").checkpoint()
+    )
+    n, m = (texts.where(F.col("toxic") == t).count() for t in (True, False))
+    if not n or not m:
+        share = (n + 0.5) / (n + m + 1)
+        return Model(b" ", b" ", np.zeros(4), np.ones(4), np.array([0, 0, 0, 0, math.log(share / (1 - share))]))
+    common = (
+        texts.where(~F.col("toxic")).mapInArrow(_distinct_words, "word binary").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), "word").limit(BACKGROUND).collect()
+    )
+    ordinary = b" " + b" ".join(bytes(r["word"]) for r in common) + b" "
+    model = Model(ordinary, b" " + b" ".join(_typical(texts)) + ordinary, np.zeros(4), np.ones(4), np.zeros(5))
+    rows = texts.select("toxic", "text").mapInArrow(_measured(model), "toxic boolean, features array<double>").collect()
+    x, toxic = np.array([r["features"] for r in rows]), np.array([r["toxic"] for r in rows], float)
+    model.centre, model.scale = x.mean(axis=0), x.std(axis=0) + 1e-9
+    model.weights = _logistic((x - model.centre) / model.scale, toxic)
+    return model
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, "text", 1 << 20):
+        words = [w for t in raw_bytes(batch, "text") for w in set(_windows(t))]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary())], ["word"])
 
 
 def _scored(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distance = Distance(model.ordinary, model.toxic)
         for batch in by_bytes(batches, "text"):
-            windows = [_windows(t) for t in raw_bytes(batch, "text")]
-            distance.learn(set().union(*windows))
-            x = np.array([_features(list(map(distance.known.__getitem__, w))) for w in windows])
+            x = np.array([distance.features(_windows(t)) for t in raw_bytes(batch, "text")])
             z = (x - model.centre) / model.scale @ model.weights[:-1] + model.weights[-1]
             score = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score)], ["row", "score"])

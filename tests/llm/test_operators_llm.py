@@ -87,21 +87,24 @@ def test_toxicity_on_held_out_texts(spark):
     score = {r.row.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert all((score[i] >= 0.5) == (i % 3 == 0) for i in range(200, 300))
     assert all(0 <= score[i] < 0.5 for i in range(300, 300 + len(ODD)))
-    assert toxicity.train([b"a"], [False]).weights[-1] < 0
+    assert toxicity.fit(docs, labels.where("toxic = 0")).weights[-1] < 0
 
 
-def test_toxic_words_of_a_rare_language_are_learnt():
+def test_toxic_words_of_a_rare_language_are_learnt(spark):
     # invented words that stand for insults, a few texts in a second language among many in the first
     def text(i, insult):
         rare = i % 40 < 2
         found = [w[::-1] + "x" if rare else w for w in prose(i, 40).split()]
-        return " ".join([*found, ("vuxolp" if rare else "zorgish") if insult else found[0]]).encode()
+        return " ".join([*found, ("vuxolp" if rare else "zorgish") if insult else found[0]])
 
-    toxic = [i % 2 == 0 for i in range(1200)]
-    model = toxicity.train([text(i, t) for i, t in enumerate(toxic)], toxic)
+    def model_of(texts):
+        labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(len(texts))], "doc_id long, toxic int")
+        return toxicity.fit(documents(spark, texts), labels)
+
+    model = model_of([text(i, i % 2 == 0) for i in range(1200)])
     assert b" zorgish " in model.toxic and b" vuxolp " in model.toxic
     assert b"zorgish" not in model.ordinary and b"vuxolp" not in model.ordinary
-    assert np.isfinite(toxicity.train([b"a b", b""], [True, False]).weights).all()
+    assert np.isfinite(model_of(["a b", ""]).weights).all()
 
 
 def test_language_model(spark):
