@@ -28,10 +28,11 @@ from marquee.plans import (
     reports,
 )
 from marquee.session import new_work_dir
-from marquee.sources import sinks
+from marquee.sources import catalog, sinks
 from marquee.sources.csv_texts import read_csv_texts
 from marquee.sources.layout import Delivery
 from marquee.sources.publish import Warehouse
+from marquee.sources.raw import stream_source
 
 
 def _delivery(source: str | Delivery) -> Delivery:
@@ -109,24 +110,40 @@ def director_genre_flags(
 
 
 # Questions ------------------------------------------------------------------
-def top_genre_of_year(spark: SparkSession, source_dir: str | Delivery, year: int = 2017) -> DataFrame:
-    return questions.top_genre_of_year(genre_popularity_by_year(spark, source_dir), year)
+def _report(spark: SparkSession, source: str | Delivery, folder: str | None, name: str) -> DataFrame:
+    """The stored report in the warehouse ``folder``; without one, the report as part of the question."""
+    if folder:
+        return Warehouse(folder).current(spark, name)
+    d = _delivery(source)
+    if name == "genre_popularity_by_year":
+        return reports.genre_popularity_by_year(d.movies(spark))
+    if name == "best_rated_by_year":
+        return reports.best_rated_by_year(d.movies(spark), d.links(spark), d.ratings(spark))
+    return reports.director_genre_flags(d.credits(spark), d.movies(spark))
+
+
+def top_genre_of_year(
+    spark: SparkSession, source_dir: str | Delivery, year: int = 2017, warehouse_dir: str | None = None
+) -> DataFrame:
+    return questions.top_genre_of_year(_report(spark, source_dir, warehouse_dir, "genre_popularity_by_year"), year)
 
 
 def top_horror_directors_by_revenue(
-    spark: SparkSession, source_dir: str | Delivery, k: int = 5
+    spark: SparkSession, source_dir: str | Delivery, k: int = 5, warehouse_dir: str | None = None
 ) -> DataFrame:
-    return questions.top_horror_directors_by_revenue(director_genre_flags(spark, source_dir), k)
+    return questions.top_horror_directors_by_revenue(_report(spark, source_dir, warehouse_dir, "director_genre_flags"), k)
 
 
-def top_horror_only_directors(spark: SparkSession, source_dir: str | Delivery, k: int = 5) -> DataFrame:
-    return questions.top_horror_only_directors(director_genre_flags(spark, source_dir), k)
+def top_horror_only_directors(
+    spark: SparkSession, source_dir: str | Delivery, k: int = 5, warehouse_dir: str | None = None
+) -> DataFrame:
+    return questions.top_horror_only_directors(_report(spark, source_dir, warehouse_dir, "director_genre_flags"), k)
 
 
 def best_rated_in_years(
-    spark: SparkSession, source_dir: str | Delivery, lo: int = 1910, hi: int = 1919
+    spark: SparkSession, source_dir: str | Delivery, lo: int = 1910, hi: int = 1919, warehouse_dir: str | None = None
 ) -> DataFrame:
-    return questions.best_rated_in_years(best_rated_by_year(spark, source_dir), lo, hi)
+    return questions.best_rated_in_years(_report(spark, source_dir, warehouse_dir, "best_rated_by_year"), lo, hi)
 
 
 # Catalogue analyses -----------------------------------------------------------
@@ -340,6 +357,18 @@ def load_tables_strict(
     return refresh.load_strictly(spark, _delivery(source_dir), _warehouse(spark, warehouse_dir))
 
 
+def publish_sql_tables(
+    spark: SparkSession, source_dir: str | Delivery, warehouse_dir: str | None = None, database: str = "default"
+) -> DataFrame:
+    """Run the refresh, offer its tables to SQL users by name and count what each column holds."""
+    wh = _warehouse(spark, warehouse_dir)
+    refresh.refresh_all(spark, _delivery(source_dir), wh)
+    tables = refresh.LOADS + refresh.REPORTS
+    for table in tables:
+        catalog.offer(spark, wh, table, database)
+    return catalog.filled_columns(spark, tables, database)
+
+
 def load_audit_log(spark: SparkSession, source_dir: str | Delivery, warehouse_dir: str | None = None) -> DataFrame:
     """Run the refresh and return its audit rows."""
     wh = _warehouse(spark, warehouse_dir)
@@ -385,7 +414,8 @@ def export_ratings_jdbc(
 def _ratings_stream(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
     from marquee.streaming.ratings import rating_stream
 
-    return rating_stream(spark, source_dir, file_glob="user_ratings*")
+    source = stream_source(spark, source_dir, "user_ratings")
+    return rating_stream(spark, source["path"], source.get("pathGlobFilter"))
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -441,6 +471,19 @@ def stream_hourly_counts_watermark(spark: SparkSession, source_dir: str | Delive
     return spark.read.parquet(target)
 
 
+def load_arriving_files(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add arriving CSV files (table ``film_arrivals``) to the four typed tables they belong to.
+
+    Without ``warehouse_dir`` the tables are loaded first.
+    """
+    from marquee.streaming import arrivals
+
+    wh = _loaded(spark, source_dir, warehouse_dir, load_credits, load_keywords, load_links, load_ratings)
+    stream = arrivals.arrival_stream(spark, source_dir)
+    arrivals.load_arrivals(stream, wh, f"{wh.root}/_arrivals_progress")
+    return arrivals.arrival_counts(spark, wh)
+
+
 # Models ---------------------------------------------------------------------------
 def predict_held_out_ratings(spark: SparkSession, source_dir: str | Delivery, seed: int = 7) -> DataFrame:
     from marquee.plans import recommend

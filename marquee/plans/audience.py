@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import join_unique
 from marquee.operators.stats import exact_mean
 from marquee.plans.ratings import genre_bridge, latest_rating_per_user_movie, utc_month
 
@@ -26,11 +27,17 @@ def rating_cohort_retention(ratings: DataFrame) -> DataFrame:
 
 
 def user_genre_profile(ratings: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per user and genre: number and mean of their current ratings, beside their overall mean."""
-    current = latest_rating_per_user_movie(ratings).where(F.col("rating").isNotNull())
+    """Per user and genre: number and mean of their current ratings, beside their overall mean.
+
+    A few movies draw a large part of all ratings, so single ratings meet their movie's genres
+    in a join that leaves those ratings where they are.
+    """
+    current = latest_rating_per_user_movie(ratings).where(F.col("rating").isNotNull()).checkpoint()
+    genres = genre_bridge(links, movies).groupBy("movieid").agg(F.collect_list("genre_id").alias("genre_ids"))
     overall = current.groupBy("userid").agg(exact_mean("rating").alias("user_mean"))
     per_genre = (
-        current.join(genre_bridge(links, movies), "movieid")
+        join_unique(current, genres, "movieid")
+        .select("userid", "rating", F.explode("genre_ids").alias("genre_id"))
         .groupBy("userid", "genre_id")
         .agg(F.count(F.lit(1)).alias("ratings"), exact_mean("rating").alias("mean_rating"))
     )

@@ -136,6 +136,18 @@ def refused_movies(rows: DataFrame) -> DataFrame:
     )
 
 
+def decided_movies(raw: DataFrame) -> DataFrame:
+    """Every raw row with the columns of the typed movies and of the refusals; ``refused`` tells which it is."""
+    refused = F.col(REJECT_COLUMN).isNotNull()
+    return movie_rows(raw).select(
+        *schemas.MOVIE_COLUMNS,
+        F.when(refused, F.col(RAW_ID)).alias("raw_id"),
+        F.col(REJECT_COLUMN).alias("column"),
+        F.col(REJECT_REASON).alias("reason"),
+        refused.alias("refused"),
+    )
+
+
 def load_movies(raw: DataFrame, parse: str = "literal") -> DataFrame:
     """Typed movies table: kept rows only, repeated rows staying."""
     return kept_movies(movie_rows(raw, parse))

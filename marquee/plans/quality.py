@@ -117,40 +117,53 @@ def _failures(df: DataFrame, table: str, pairs: list[tuple[str, str, str]]) -> D
     )
 
 
+#: Nested columns of each load, and the raw columns they are parsed from.
+NESTED = {
+    "load_movies": {c: c for c in schemas.MOVIE_NESTED},
+    "load_keywords": {"keywords": "keywords"},
+    "load_credits": {"cast_json": "cast", "crew": "crew"},
+}
+
+
+def _beside_raw(raw_movies: DataFrame, raw_keywords: DataFrame, raw_credits: DataFrame) -> dict[str, DataFrame]:
+    """Typed rows of the loads with nested columns, each such cell beside its raw one (``_raw_``)."""
+    raw = {"load_movies": raw_movies, "load_keywords": raw_keywords, "load_credits": raw_credits}
+    load = {"load_movies": loads.movie_rows, "load_keywords": loads.load_keywords, "load_credits": loads.load_credits}
+    carried = {name: {f"_raw_{c}": F.col(c).cast("string") for c in NESTED[name].values()} for name in raw}
+    return {name: load[name](df.withColumns(carried[name]), carry=tuple(carried[name])) for name, df in raw.items()}
+
+
 def nested_parse_failures(
     raw_movies: DataFrame, raw_keywords: DataFrame, raw_credits: DataFrame
 ) -> DataFrame:
     """Per nested column: raw cells present (not NULL, not ``nan``) and how many failed."""
-    nested = list(schemas.MOVIE_NESTED)
-    with_raw = raw_movies.select(
-        *schemas.RAW_MOVIE_COLUMNS, *[F.col(c).alias("_raw_" + c) for c in nested]
-    )
-    kept = loads.movie_rows(with_raw, carry=tuple("_raw_" + c for c in nested)).where(
-        F.col(loads.REJECT_COLUMN).isNull()
-    )
-    movies = _failures(kept, "load_movies", [(c, "_raw_" + c, c) for c in nested])
-    kw = loads.load_keywords(
-        raw_keywords.withColumn("_raw_keywords", F.col("keywords").cast("string")),
-        carry=("_raw_keywords",),
-    )
-    cr = loads.load_credits(
-        raw_credits.withColumn("_raw_cast", F.col("cast").cast("string")).withColumn(
-            "_raw_crew", F.col("crew").cast("string")
-        ),
-        carry=("_raw_cast", "_raw_crew"),
-    )
-    return (
-        movies.unionByName(_failures(kw, "load_keywords", [("keywords", "_raw_keywords", "keywords")]))
-        .unionByName(
-            _failures(
-                cr,
-                "load_credits",
-                [("cast_json", "_raw_cast", "cast_json"), ("crew", "_raw_crew", "crew")],
-            )
-        )
+    rows = _beside_raw(raw_movies, raw_keywords, raw_credits)
+    rows["load_movies"] = rows["load_movies"].where(F.col(loads.REJECT_COLUMN).isNull())
+    return reduce(
+        DataFrame.unionByName,
+        [_failures(df, name, [(c, f"_raw_{raw}", c) for c, raw in NESTED[name].items()]) for name, df in rows.items()],
     )
 
 
+def checked_loads(
+    raw_movies: DataFrame, raw_keywords: DataFrame, raw_credits: DataFrame
+) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
+    """Typed rows of the loads that can meet bad cells, and for each column whether its cell is bad.
+
+    Movie rows keep their refusal; those refused for their adult cell are fragments of broken
+    lines and have no bad cells.
+    """
+    out = {}
+    for name, df in _beside_raw(raw_movies, raw_keywords, raw_credits).items():
+        failed = {c: _present(F.col(f"_raw_{raw}")) & F.col(c).isNull() for c, raw in NESTED[name].items()}
+        if name == "load_movies":
+            kept = F.col(loads.REJECT_COLUMN).isNull()
+            failed = {c: kept & bad for c, bad in failed.items()}
+            failed |= {c: F.col(loads.REJECT_COLUMN).eqNullSafe(c) for c in loads.MOVIE_CHECKED_COLUMNS}
+        out[name] = df, failed
+    return out
+
+
 def duplicate_movie_ids(movies: DataFrame) -> DataFrame:
     """Movie ids on two or more typed rows, with the number of distinct row versions.
 
@@ -178,3 +191,32 @@ def orphan_credits(credits: DataFrame, movies: DataFrame) -> DataFrame:
     counts = credits.groupBy("id").agg(F.count(F.lit(1)).alias("credit_rows"))
     known = movies.select("id").where(F.col("id").isNotNull())
     return counts.join(known, "id", "left_anti")
+
+
+def find_differences(source: DataFrame, copy: DataFrame, buckets: int = 1 << 16) -> DataFrame:
+    """Distinct rows that two tables hold unequally often, with both numbers of occurrences.
+
+    Both sides are first reduced to one digest for each bucket of row hashes. Only rows of
+    buckets whose digests differ are compared, so equal tables cost no shuffle of their rows.
+    """
+    columns = source.columns
+    sides = [df.select(*columns, F.pmod(F.xxhash64(*columns), F.lit(buckets)).alias("_bucket")) for df in (source, copy)]
+
+    def digests(side: DataFrame, sign: int) -> DataFrame:
+        # sums of hashes don't depend on order, but on how often a row occurs
+        row = F.xxhash64(F.lit(7), *columns).cast("decimal(20,0)")
+        return side.groupBy("_bucket").agg(F.sum(row * sign).alias("hashes"), F.count(F.lit(1)).cast("long").alias("n")).withColumn("n", F.col("n") * sign)
+
+    unequal = (
+        digests(sides[0], 1).unionAll(digests(sides[1], -1)).groupBy("_bucket")
+        .agg(F.sum("hashes").alias("hashes"), F.sum("n").alias("n")).where("hashes != 0 OR n != 0").select("_bucket")
+    )
+    rows = [
+        side.join(F.broadcast(unequal), "_bucket", "left_semi").select(*columns, *[F.lit(int(i == j)).alias(n) for j, n in enumerate(("source_rows", "copy_rows"))])
+        for i, side in enumerate(sides)
+    ]
+    return (
+        rows[0].unionAll(rows[1]).groupBy(*columns)
+        .agg(F.sum("source_rows").alias("source_rows"), F.sum("copy_rows").alias("copy_rows"))
+        .where("source_rows != copy_rows")
+    )

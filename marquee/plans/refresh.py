@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.plans import loads, quality, reports
 from marquee.sources.layout import Delivery
@@ -39,20 +40,8 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def write_movies(raw: DataFrame, warehouse: Warehouse, tag: str) -> None:
-    """Write the typed movies and, beside them, the refused rows.
-
-    The second pass reads only the cells that can refuse a row, no nested ones.
-    """
-    seen = Observation(f"movies_read_{tag}")
-    decided = loads.movie_rows(raw).observe(
-        seen,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col(loads.REJECT_COLUMN).isNotNull()).alias("rows_rejected"),
-    )
-    warehouse.write_version(
-        loads.kept_movies(decided), "load_movies", tag, read=seen, rejected=seen
-    )
-    warehouse.write_version(loads.movie_load_rejects(raw), REJECTS, tag)
+    """Write the typed movies and the refused rows in one pass over the raw ones."""
+    warehouse.write_split(loads.decided_movies(raw), "refused", "load_movies", REJECTS, tag)
 
 
 def publish_movies(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> None:
@@ -62,10 +51,19 @@ def publish_movies(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) ->
     warehouse.commit(spark, tag)
 
 
-def publish_table(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
-    """Write ``df`` as the current version of table ``name`` and return the stored rows."""
+#: Column by whose ranges a report is stored, as questions ask for single years.
+SORTED_BY = {"genre_popularity_by_year": "year", "best_rated_by_year": "year"}
+
+
+def publish_table(
+    spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse, mode: str = "replace"
+) -> DataFrame:
+    """Write ``df`` as the current version of table ``name`` and return the stored rows.
+
+    ``mode``: replace the table, append to it, or create it and fail if it exists.
+    """
     tag = new_tag(name)
-    warehouse.write_version(df, name, tag)
+    warehouse.write_version(df, name, tag, mode=mode, sort_by=SORTED_BY.get(name))
     warehouse.commit(spark, tag)
     return warehouse.current(spark, name)
 
@@ -76,10 +74,10 @@ def write_reports(
     """Write the three reports over typed tables."""
     of_movies, read = _counted(movies, f"r1_{tag}")
     report = reports.genre_popularity_by_year(of_movies)
-    warehouse.write_version(report, "genre_popularity_by_year", tag, read=read)
+    warehouse.write_version(report, "genre_popularity_by_year", tag, read=read, sort_by="year")
     of_movies, read = _counted(movies, f"r2_{tag}")
     report = reports.best_rated_by_year(of_movies, links, ratings)
-    warehouse.write_version(report, "best_rated_by_year", tag, read=read)
+    warehouse.write_version(report, "best_rated_by_year", tag, read=read, sort_by="year")
     of_credits, read = _counted(credits, f"r3_{tag}")
     report = reports.director_genre_flags(of_credits, movies)
     warehouse.write_version(report, "director_genre_flags", tag, read=read)
@@ -89,7 +87,7 @@ def report_run(spark: SparkSession, raw_movies: DataFrame, delivery: Delivery, w
     """Load new movies and rebuild the reports with them; all become current together."""
     tag = new_tag("reports")
     write_movies(raw_movies, warehouse, tag)
-    movies = spark.read.parquet(warehouse.version_path("load_movies", tag))
+    movies = warehouse.version(spark, "load_movies", tag)
     write_reports(movies, delivery.links(spark), delivery.ratings(spark), delivery.credits(spark), warehouse, tag)
     warehouse.commit(spark, tag)
 
@@ -98,24 +96,32 @@ def load_strictly(spark: SparkSession, delivery: Delivery, warehouse: Warehouse)
     """Run the five loads; a cell that cannot be loaded stops its table, not the others.
 
     Movie rows whose adult cell is not True or False are left out first, as fragments of broken
-    lines. A stopped table keeps its previous version. Returns (table_name, published,
-    row_count, bad_column) with the rows now stored.
+    lines. Bad cells are counted while a table is written, so each cell is parsed once; a
+    version with any is never published, and the table keeps its previous one. Returns
+    (table_name, published, row_count, bad_column) with the rows now stored.
     """
-    movies = delivery.raw_movies(spark)
-    refused = loads.movie_load_rejects(movies).where(F.col("column") != "adult")
-    unparsed = quality.nested_parse_failures(movies, delivery.raw_keywords(spark), delivery.raw_credits(spark))
-    bad = refused.select(F.lit("load_movies").alias("table_name"), F.col("column").alias("bad_column")).union(
-        unparsed.where("failed_cells > 0").select("table_name", "column_name")
+    tag, bad = new_tag("strict"), {}
+    checked = quality.checked_loads(
+        delivery.raw_movies(spark), delivery.raw_keywords(spark), delivery.raw_credits(spark)
     )
-    stopped = dict(bad.groupBy("table_name").agg(F.min("bad_column")).collect())
-    tag = new_tag("strict")
     for name in LOADS:
-        if name not in stopped:
-            typed = getattr(delivery, name.removeprefix("load_"))(spark)
-            warehouse.write_version(typed, name, tag)
+        if name not in checked:
+            warehouse.write_version(getattr(delivery, name.removeprefix("load_"))(spark), name, tag)
+            continue
+        rows, failures = checked[name]
+        seen = Observation(f"bad_{name}_{tag}")
+        counted = rows.observe(seen, *[F.count_if(failed).alias(c) for c, failed in failures.items()])
+        if name == "load_movies":
+            # an observation counts the rows below it, so rows are left out above
+            counted = counted.where(F.col(loads.REJECT_COLUMN).isNull())
+        columns = [f.name for f in StructType.fromDDL(warehouse.tables[name])]
+        written = warehouse.write_version(counted.select(*columns), name, tag)
+        bad[name] = min((c for c, n in seen.get.items() if n), default=None)
+        if bad[name]:
+            warehouse.pending.remove(written)
     warehouse.commit(spark, tag)
     stored = warehouse.log(spark).groupBy("table_name").agg(F.max_by("rows_written", "committed_ms").alias("row_count"))
-    outcome = [(name, name not in stopped, stopped.get(name)) for name in LOADS]
+    outcome = [(name, not bad.get(name), bad.get(name)) for name in LOADS]
     return (
         spark.createDataFrame(outcome, "table_name string, published boolean, bad_column string")
         .join(stored, "table_name", "left")
@@ -145,7 +151,7 @@ def refresh_all(
 
     # Reports read the new load versions, written above.
     def version(name: str) -> DataFrame:
-        return spark.read.parquet(warehouse.version_path(name, tag))
+        return warehouse.version(spark, name, tag)
 
     write_reports(
         version("load_movies"), version("load_links"), version("load_ratings"), version("load_credits"),

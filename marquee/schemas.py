@@ -50,7 +50,16 @@ LINKS = "movieid int, imdbid bigint, tmdbid bigint"
 
 RATINGS = "userid int, movieid int, rating decimal(3,1), timestamp bigint"
 
-# Raw ratings as delivered (camel-case header, typed by the source file).
+# Raw columns of the other files, in file order.
+RAW_COLUMNS = {
+    "movies": RAW_MOVIE_COLUMNS,
+    "credits": ["cast", "crew", "id"],
+    "keywords": ["id", "keywords"],
+    "links": ["movieId", "imdbId", "tmdbId"],
+    "ratings": ["userId", "movieId", "rating", "timestamp"],
+}
+
+# Ratings as typed by files that carry types.
 RAW_RATINGS = "userId bigint, movieId bigint, rating double, timestamp bigint"
 
 # Report tables.
@@ -63,6 +72,19 @@ DIRECTOR_FLAGS = (
     "scifi boolean, horror_revenue decimal(18,2), scifi_revenue decimal(18,2)"
 )
 
+#: Declared columns of the published tables. Writes must match them.
+TABLES = {
+    "load_movies": MOVIES,
+    "movie_load_rejects": MOVIE_REJECTS,
+    "load_keywords": KEYWORDS,
+    "load_credits": CREDITS,
+    "load_links": LINKS,
+    "load_ratings": RATINGS,
+    "genre_popularity_by_year": GENRE_POPULARITY,
+    "best_rated_by_year": BEST_RATED,
+    "director_genre_flags": DIRECTOR_FLAGS,
+}
+
 # Genre ids the director report looks for.
 HORROR_ID = 27
 SCIFI_ID = 878

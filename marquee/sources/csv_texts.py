@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 #: One field and what ends it. Quotes inside quoted fields are doubled; a backslash means itself.
@@ -57,9 +57,11 @@ def _records(columns: list[str]):
     return run
 
 
-def read_csv_texts(files: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def read_csv_texts(files: DataFrame, columns: list[str], seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantined records) of headed CSV files given as (file, text).
 
+    ``seen`` takes the numbers of all (``rows_read``) and of quarantined records (``rows_rejected``).
+
     Rows hold ``columns`` as text; fields that a short record or a file lacks are NULL.
     Records with more fields than their header are quarantined with their own text.
     """
@@ -68,6 +70,8 @@ def read_csv_texts(files: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
         _records(columns), f"{fields}, _file string, _record string, _fields int, _expected int"
     )
     over = F.col("_fields") > F.col("_expected")
+    if seen:
+        records = records.observe(seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(over).alias("rows_rejected"))
     quarantined = records.where(over).select(
         F.col("_file").alias("file"),
         F.col("_record").alias("record"),

@@ -7,13 +7,15 @@ are the raw table names; the format is Parquet unless ``fmt='csv'``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.plans import loads
-from marquee.sources.csv_texts import read_csv_texts
-from marquee.sources.raw import read_table, read_text_table
+from marquee.sources.csv_files import read_csv_files
+from marquee.sources.raw import read_text_table
 
 RAW_NAMES = {
     "movies": "film_meta",
@@ -38,38 +40,50 @@ def spread(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Delivery:
-    """One delivery folder of raw catalogue files."""
+    """One delivery folder of raw catalogue files.
+
+    Movies hold prose, whose line breaks keep a CSV file from being split over tasks; set
+    ``line_breaks`` to False for deliveries without any.
+    """
 
     folder: str
     fmt: str = "parquet"
+    line_breaks: bool = True
 
     def path(self, kind: str) -> str:
         ext = ".csv" if self.fmt == "csv" else ".parquet"
         return f"{self.folder.rstrip('/')}/{RAW_NAMES[kind]}{ext}"
 
     # Raw tables -------------------------------------------------------------
+    def _csv(self, spark: SparkSession, kind: str) -> tuple[DataFrame, DataFrame]:
+        return read_csv_files(spark, self.path(kind), schemas.RAW_COLUMNS[kind], self.line_breaks and kind == "movies")
+
+    def _raw(self, spark: SparkSession, kind: str) -> DataFrame:
+        """Raw cells. Over-long CSV records are left out (see :meth:`quarantined`)."""
+        return self._csv(spark, kind)[0] if self.fmt == "csv" else spark.read.parquet(self.path(kind))
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """(kind, file, record, fields, expected_fields): CSV records with more fields than their header."""
+        return reduce(
+            DataFrame.unionAll, [self._csv(spark, kind)[1].select(F.lit(kind).alias("kind"), "*") for kind in RAW_NAMES]
+        )
+
     def raw_movies(self, spark: SparkSession) -> DataFrame:
-        """Movie cells as text. Over-long CSV records are left out (see ``read_csv_texts``)."""
         if self.fmt == "csv":
-            files = spark.read.text(self.path("movies"), wholetext=True)
-            return spread(
-                read_csv_texts(files.selectExpr("_metadata.file_path AS file", "value AS text"), schemas.RAW_MOVIE_COLUMNS)[0]
-            )
-        return spread(
-            read_text_table(spark, self.path("movies"), schemas.RAW_MOVIE_COLUMNS, self.fmt)
-        )
+            return spread(self._raw(spark, "movies"))
+        return spread(read_text_table(spark, self.path("movies"), schemas.RAW_MOVIE_COLUMNS, self.fmt))
 
     def raw_credits(self, spark: SparkSession) -> DataFrame:
-        return spread(read_table(spark, self.path("credits"), self.fmt))
+        return spread(self._raw(spark, "credits"))
 
     def raw_keywords(self, spark: SparkSession) -> DataFrame:
-        return spread(read_table(spark, self.path("keywords"), self.fmt))
+        return spread(self._raw(spark, "keywords"))
 
     def raw_links(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path("links"), self.fmt)
+        return self._raw(spark, "links")
 
     def raw_ratings(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path("ratings"), self.fmt)
+        return self._raw(spark, "ratings")
 
     # Typed loads ------------------------------------------------------------
     def movie_rows(self, spark: SparkSession) -> DataFrame:

@@ -47,13 +47,10 @@ def read_text_table(
     )
 
 
-def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a raw table with the types it was delivered with (CSV: all text)."""
-    if _is_csv(path, fmt):
-        return (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", False)
-            .csv(path)
-        )
-    return spark.read.parquet(path)
+def stream_source(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """Options of a file stream over raw table ``name``: a folder of Parquet files, or files of that name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(path) and system.getFileStatus(path).isDirectory():
+        return {"path": path.toString()}
+    return {"path": folder, "pathGlobFilter": f"{name}*"}

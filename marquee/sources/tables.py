@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,34 +39,36 @@ class KeyedTable:
         self._publish(batch, _CHANGES)
 
     def merge_changes(self, spark: SparkSession) -> None:
-        """Write the current rows as one folder; upserts published meanwhile still count."""
-        started = datetime.now(timezone.utc)
-        self._publish(self.read(spark), _MERGED, started)
+        """Write the current rows as one folder; upserts published meanwhile still count.
+
+        One process merges at a time; any number may upsert.
+        """
+        paths = self.folders(spark)
+        self._publish(self._rows(spark, paths), _MERGED, paths)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of each key."""
-        paths = self.folders(spark)
+        return self._rows(spark, self.folders(spark))
+
+    def _rows(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         if not paths:
             raise LookupError(f"nothing was ever published in {self.root}")
         rows = spark.read.parquet(*paths)
         return self.reduce(rows) if len(paths) > 1 else rows
 
     def folders(self, spark: SparkSession) -> list[str]:
-        """The last merged folder and those published since its rows were read."""
-        log = Warehouse(self.root).log(spark)
-        merged = log.where(F.col("table_name") == _MERGED).agg(
-            F.max(F.struct("committed_ms", "path", F.unix_millis("started_at").alias("since"))).alias("last")
-        ).first()["last"]
-        changes = log.where(F.col("table_name") == _CHANGES)
-        if merged:
-            changes = changes.where(F.col("committed_ms") >= merged["since"])
-        paths = [r["path"] for r in changes.select("path").collect()]
-        return [merged["path"], *paths] if merged else paths
-
-    def _publish(self, rows: DataFrame, part: str, started: datetime | None = None) -> None:
+        """The last merged folder and those whose rows no merged folder holds.
+
+        A merge names the folders it has read, so an upsert that was being published at the
+        time still counts.
+        """
+        log = Warehouse(self.root).log(spark).where(F.col("table_name").isin(_MERGED, _CHANGES))
+        held = log.select(F.explode("merged").alias("path"))
+        return [r["path"] for r in log.select("path").join(held, "path", "left_anti").collect()]
+
+    def _publish(self, rows: DataFrame, part: str, merged: list[str] | None = None) -> None:
         warehouse, tag = Warehouse(self.root), uuid.uuid4().hex
-        written = warehouse.write_version(self.reduce(rows), part, tag)
-        written.started_at = started or written.started_at
+        warehouse.write_version(self.reduce(rows), part, tag).merged = merged
         warehouse.commit(rows.sparkSession, tag)
 
 
