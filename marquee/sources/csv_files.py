@@ -49,13 +49,15 @@ def _read(spark: SparkSession, names: tuple[str | None, ...], files: list[str],
     )
     place = {name: i for i, name in enumerate(names)}
     # Spark keeps the text of records with more or fewer fields than there are columns. Quoted
-    # parts hold no separators, so the commas outside them tell how many fields there are.
-    bare = F.regexp_replace(_RECORD, '"[^"]*"', "")
+    # parts hold no separators, so the commas outside them tell how many fields there are. Spark
+    # refuses to read such texts without any other column, hence the first field's empty start.
+    text = F.coalesce(F.col(_RECORD), F.left(F.col("_0"), F.lit(0)))
+    bare = F.regexp_replace(text, '"[^"]*"', "")
     n = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
     return rows.select(
         *[F.nullif(F.col(f"_{place[c]}"), F.lit("")).alias(c) if c in place else F.lit(None).cast("string").alias(c) for c in columns],
         F.col("_metadata.file_path").alias("_file"),
-        F.when(n > len(names), F.rtrim(F.col(_RECORD), F.lit("\r\n"))).alias(_RECORD),
+        F.when(n > len(names), F.rtrim(text, F.lit("\r\n"))).alias(_RECORD),
         n.alias("_fields"),
         F.lit(len(names)).alias("_expected"),
     )
