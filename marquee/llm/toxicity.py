@@ -95,12 +95,15 @@ def _features(saved: list[int]) -> list[float]:
     return [float(top[0]), float(top[:3].sum()) / 3, math.log1p(over), over / len(top)]
 
 
-_WORDS = "toxic boolean, text long, at int, word binary, left long, right long"
+_WORDS = "place long, word binary, left long, right long"
 
 
 def _in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word of the texts with hashes of it and the three words on its left, and on its right."""
-    kinds = [pa.bool_(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64()]
+    """Every word of the texts with hashes of it and the three words on its left, and on its right.
+
+    ``place`` packs the text's number, the word's position and, in the last bit, the label, as
+    millions of these rows are shuffled. The label also enters the hashes.
+    """
     for batch in by_bytes(batches, "text", 1 << 20):
         for toxic, number, text in zip(batch.column("toxic").to_pylist(), batch.column("number").to_pylist(), raw_bytes(batch, "text")):
             words = _windows(text)
@@ -108,13 +111,15 @@ def _in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             around = np.pad(hashes, 3, constant_values=np.uint64(number % (1 << 64)))  # texts that merely end alike are no copies
             sides = []
             for side in (range(4), range(3, 7)):
-                context = np.zeros(len(words), np.uint64)
+                context = np.full(len(words), toxic, np.uint64)
                 for i in side:
                     context = (context ^ around[i : i + len(words)]) * np.uint64(0x9E3779B97F4A7C15)
                     context ^= context >> np.uint64(32)
                 sides.append(context.view(np.int64))
-            columns = [[toxic] * len(words), [number] * len(words), np.arange(len(words)), words, *sides]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["toxic", "text", "at", "word", "left", "right"])
+            place = (number & 0x7FFFFFFF) << 32 | np.arange(len(words)) << 1 | toxic
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(place, pa.int64()), pa.array(words, pa.binary()), *map(pa.array, sides)], ["place", "word", "left", "right"]
+            )
 
 
 def _texts_of_words(texts: DataFrame) -> DataFrame:
@@ -126,9 +131,10 @@ def _texts_of_words(texts: DataFrame) -> DataFrame:
     """
     found = texts.mapInArrow(_in_context, _WORDS)
     for side in ("left", "right"):
-        first = F.min(F.struct("text", "at", "word", *(["right"] if side == "left" else []))).alias("first")
-        found = found.groupBy("toxic", side).agg(first).select("toxic", "first.*")
-    return found.where("word != X''").groupBy("word", "toxic").agg(F.count_distinct("text").alias("texts"))
+        first = F.min(F.struct("place", "word", *(["right"] if side == "left" else []))).alias("first")
+        found = found.groupBy(side).agg(first).select("first.*")
+    toxic = (F.col("place") % 2 == 1).alias("toxic")
+    return found.where("word != X''").groupBy("word", toxic).agg(F.count_distinct(F.shiftright("place", 32)).alias("texts"))
 
 
 def _ratio(a: Column, n: Column, b: Column, m: Column) -> Column:
