@@ -20,6 +20,7 @@ from marquee.plans import (
     catalogue,
     changes,
     connections,
+    history,
     loads,
     quality,
     questions,
@@ -30,7 +31,7 @@ from marquee.plans import (
 from marquee.session import new_work_dir
 from marquee.sources import catalog, sinks
 from marquee.sources.csv_texts import read_csv_texts
-from marquee.sources.layout import Delivery
+from marquee.sources.layout import RAW_NAMES, Delivery
 from marquee.sources.publish import Warehouse
 from marquee.sources.raw import stream_source
 
@@ -308,6 +309,13 @@ def reconcile_sums(
     )
 
 
+def profile_tables(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
+    """What the columns of the five raw tables hold."""
+    d = _delivery(source_dir)
+    return quality.profile({name: spark.read.parquet(d.path(kind)) if d.fmt != "csv" else getattr(d, f"raw_{kind}")(spark)
+                            for kind, name in RAW_NAMES.items()})
+
+
 def nested_parse_failures(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
     d = _delivery(source_dir)
     return quality.nested_parse_failures(
@@ -533,6 +541,10 @@ def user_genre_profile(spark: SparkSession, source_dir: str | Delivery) -> DataF
     return audience.user_genre_profile(d.ratings(spark), d.links(spark), d.movies(spark))
 
 
+def rating_history_features(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
+    return history.rating_history_features(_delivery(source_dir).ratings(spark))
+
+
 def link_route_check(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
     d = _delivery(source_dir)
     return audience.link_route_check(d.links(spark), d.movies(spark), d.ratings(spark))
@@ -563,6 +575,13 @@ def movie_delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.movie_delivery_changes(_delivery(source_dir).movies(spark), new)
 
 
+def movie_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The catalogue as it stood after the first delivery and after the delivered CSV files."""
+    wh = _warehouse(spark, warehouse_dir)
+    history.take_delivery(wh, _delivery(source_dir).movies(spark), 1)
+    return history.take_delivery(wh, loads.load_movies(_delivered(spark, source_dir)[0]), 2)
+
+
 def daily_report_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files, rebuild the three reports and answer the standing questions."""
     wh = _warehouse(spark, warehouse_dir)

@@ -220,3 +220,25 @@ def find_differences(source: DataFrame, copy: DataFrame, buckets: int = 1 << 16)
         .agg(F.sum("source_rows").alias("source_rows"), F.sum("copy_rows").alias("copy_rows"))
         .where("source_rows != copy_rows")
     )
+
+
+def profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of the tables: NULL cells, distinct values, text lengths or value range.
+
+    Each table is read once. Distinct values are estimated within about one percent.
+    """
+
+    def of(table: str, df: DataFrame) -> DataFrame:
+        columns = []
+        for field in df.schema:
+            c, text = F.col(f"`{field.name}`"), field.dataType.simpleString() == "string"
+            length, value = (F.length(c), F.lit(None)) if text else (F.lit(None), c)
+            columns.append(F.struct(
+                F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                F.count_if(c.isNull()).alias("null_cells"), F.approx_count_distinct(c, 0.01).alias("distinct_values"),
+                F.min(length.cast("int")).alias("min_length"), F.max(length.cast("int")).alias("max_length"),
+                F.min(value.cast("double")).alias("min_value"), F.max(value.cast("double")).alias("max_value"),
+            ))
+        return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return reduce(DataFrame.unionAll, [of(table, df) for table, df in tables.items()])
