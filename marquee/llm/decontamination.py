@@ -26,6 +26,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import reduce
 
 import pyarrow as pa
@@ -73,17 +74,30 @@ def _words_in_place(item: list[bytes], part: slice, passage: list[bytes]) -> flo
     return (Counter(item[part]) & near).total() / (part.stop - part.start)
 
 
+@dataclass
+class Statistics:
+    """What BM25 needs to know of a whole benchmark: items with words, their lengths, and items per word."""
+
+    items: int = 0
+    mean: float = 0.0
+    longest: int = 0
+    holding: dict[bytes, int] = field(default_factory=dict)
+
+
 class Index:
-    """Inverted index of benchmark items (item_id, text) in blocks."""
+    """Inverted index of benchmark items (item_id, text) in blocks.
+
+    The items may be a part of the benchmark; ``known`` describes all of it, so that an item
+    scores the same whatever part it is in.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], share: float, overlap: float):
+    def __init__(self, items: list[tuple[int, str]], share: float, overlap: float, known: Statistics):
         self.overlap = overlap
         self.items = [(i, words(t.encode()), *question_and_answer(t)) for i, t in items]
         self.items = sorted((x for x in self.items if x[1]), key=lambda x: len(x[1]))
-        self.longest = max((len(x[1]) for x in self.items), default=0)
+        self.longest = known.longest
         self.shingles = [tuple(map(_shingles, x[2:])) for x in self.items]
-        df = Counter(w for x in self.items for w in set(x[1]))
-        n, mean = len(self.items), sum(len(x[1]) for x in self.items) / max(1, len(self.items))
+        df, n, mean = known.holding, known.items, known.mean
         self.impacts, self.least = [], []
         for _, found, *_ in self.items:
             norm = K1 * (1 - B + B * len(found) / mean)
@@ -92,12 +106,12 @@ class Index:
             self.least.append(share * sum(impact.values()))
         self.blocks: list[dict[bytes, float]] = []
         essential: dict[bytes, set[int]] = defaultdict(set)
-        for start in range(0, n, BLOCK):
+        for start in range(0, len(self.items), BLOCK):
             most: dict[bytes, float] = {}
             for impact in self.impacts[start : start + BLOCK]:
                 for w, x in impact.items():
                     most[w] = max(x, most.get(w, 0))
-            for item in range(start, min(start + BLOCK, n)):
+            for item in range(start, min(start + BLOCK, len(self.items))):
                 rest = 0.0
                 for w, x in sorted(self.impacts[item].items(), key=lambda y: (-df[y[0]], len(y[0]), y[0])):
                     rest += x
@@ -152,11 +166,11 @@ def _all_shingles(found: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(found[i : i + n]) for n in range(1, SHINGLE + 1) for i in range(len(found) - n + 1)}
 
 
-def _matched(items: list[tuple[int, str]], share: float, overlap: float):
+def _matched(items: list[tuple[int, str]], share: float, overlap: float, known: Statistics):
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("overlap", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Index(items, share, overlap)
+        index = Index(items, share, overlap, known)
         for batch in by_bytes(batches, "text") if index.items else ():
             rows = [
                 {"doc_id": doc, "item_id": index.items[item][0], "score": score, "overlap": common}
@@ -168,13 +182,31 @@ def _matched(items: list[tuple[int, str]], share: float, overlap: float):
     return run
 
 
-def _slices(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The items (item_id, text) in slices of about SLICE_BYTES."""
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each item, and one row without a word with the item's length."""
+    for batch in batches:
+        found = [words(t) for t in raw_bytes(batch, "text")]
+        rows = [(w, len(x)) for x in found if x for w in (None, *set(x))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([w for w, _ in rows], pa.binary()), pa.array([n for _, n in rows], pa.int64())], ["word", "size"]
+        )
+
+
+def _slices(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], Statistics]]:
+    """The items (item_id, text) in slices of about SLICE_BYTES, each with the statistics of its words.
+
+    The statistics are counted over the whole benchmark.
+    """
     items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long").alias("item_id"), "text")
     slices = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES + 1
+    terms = items.mapInArrow(_terms, "word binary, size long")
+    n, mean, longest = terms.where("word IS NULL").agg(F.count("size"), F.avg("size"), F.max("size")).first()
+    holding = terms.where("word IS NOT NULL").groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("item_id", "text")
-        yield [tuple(row) for row in part.collect()]
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k)
+        own = part.mapInArrow(_terms, "word binary, size long").select("word").distinct()
+        known = {bytes(r["word"]): r["n"] for r in holding.join(own, "word", "left_semi").collect()}
+        yield [tuple(row) for row in part.orderBy("item_id", "text").collect()], Statistics(n, mean or 0.0, longest or 0, known)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, overlap: float = 0.5) -> DataFrame:
@@ -185,20 +217,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, overla
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     columns = "doc_id long, item_id long, score double, overlap double"
-    return reduce(DataFrame.unionAll, [rows.mapInArrow(_matched(s, share, overlap), columns) for s in _slices(benchmark)])
+    return reduce(DataFrame.unionAll, [rows.mapInArrow(_matched(items, share, overlap, known), columns) for items, known in _slices(benchmark)])
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, overlap: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item."""
 
-    def clean(items: list[tuple[int, str]]):
+    def clean(items: list[tuple[int, str]], known: Statistics):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = Index(items, share, overlap)
+            index = Index(items, share, overlap, known)
             for batch in by_bytes(batches, "text"):
                 yield batch.filter(pa.array([not (index.items and index.leaks(t)) for t in raw_bytes(batch, "text")]))
 
         return run
 
-    for items in _slices(benchmark):
-        docs = docs.mapInArrow(clean(items), docs.schema)
+    for items, known in _slices(benchmark):
+        docs = docs.mapInArrow(clean(items, known), docs.schema)
     return docs

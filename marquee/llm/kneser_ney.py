@@ -154,7 +154,7 @@ def _write_pairs(folder: str, shards: int):
             sizes = np.diff(np.append(at, len(first)))
             write(
                 path, keys[order], first[at], np.add.reduceat(counts, at).astype(np.uint64),
-                *[x.astype(np.uint32) for x in (*followers, sizes - sum(followers))], counts[order].astype(np.uint32),
+                *[x.astype(np.uint32) for x in (*followers, sizes - sum(followers))], counts[order].astype(np.uint64),
             )
             stats = [len(first), len(at), int(counts.sum()), *_of_counts(counts)]
             yield pa.RecordBatch.from_pylist([{"shard": shard, "file": path, "stats": stats}], schema=_PACKED_SCHEMA)
@@ -285,7 +285,7 @@ class _Shards:
                 path, pairs, size = model.pairs[shard]
                 data, rows = self._file(path), order[edges[shard] : edges[shard + 1]]
                 at, hit = _find(np.frombuffer(data, np.uint64, pairs), _pair_key(words[first[rows]], words[second[rows]]))
-                out[rows] = np.where(hit, np.frombuffer(data, np.uint32, pairs, 8 * pairs + 28 * size)[at], 0)
+                out[rows] = np.where(hit, np.frombuffer(data, np.uint64, pairs, 8 * pairs + 28 * size)[at], 0)
         return out
 
 

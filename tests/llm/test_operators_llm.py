@@ -8,6 +8,7 @@ import hashlib
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -215,11 +216,54 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def statistics(items):
+    texts = [t for t in (decontamination.words(text.encode()) for _, text in items) if t]
+    sizes = [len(t) for t in texts]
+    return decontamination.Statistics(len(texts), sum(sizes) / len(sizes), max(sizes), Counter(w for t in texts for w in set(t)))
+
+
+def leaks_of(items, text, share=0.5, overlap=0.5):
+    """Items found by scoring each against every passage, without an index."""
+    known, found, out = statistics(items), decontamination.words(text.encode()), set()
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    for start in range(0, len(found), known.longest):
+        passage = found[start : start + 2 * known.longest]
+        for item, whole in items:
+            own = decontamination.words(whole.encode())
+            weight = {}
+            for word, times in Counter(own).items():
+                rare = math.log(1 + (known.items - known.holding[word] + 0.5) / (known.holding[word] + 0.5))
+                weight[word] = rare * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(own) / known.mean))
+            if sum(x for w, x in weight.items() if w in passage) < share * sum(weight.values()):
+                continue
+            parts = [shingles(decontamination.words(part.encode())) for part in whole.split(". ")]
+            if all(len(part & shingles(passage)) >= overlap * len(part) for part in parts):
+                out.add(item)
+    return out
+
+
+@pytest.mark.parametrize("slice_bytes", [1 << 24, 900])
+def test_leaks_match_exhaustive_search(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(decontamination, "SLICE_BYTES", slice_bytes)
+    items = [(i, f"{prose(600 + i, 15 + i % 9)}. {prose(700 + i, 14 + i % 5).capitalize()}") for i in range(40)]
+    chance, texts = random.Random(5), []
+    for i in range(60):  # copies of which more and more words are changed
+        copy = [w if chance.random() > i / 400 else chance.choice(WORDS) for w in items[i % 40][1].replace(".", "").split()]
+        texts.append(" ".join([prose(800 + i, i), *copy, prose(900 + i, 60)]))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(i, item) for i, text in enumerate(texts) for item in leaks_of(items, text)} and 15 < len(found) < 55
+
+
 @pytest.mark.parametrize("sizes", [(20, 2), (20, 4), (20, 9), (20, 13), (4, 20), (6, 6)])
 def test_benchmark_items_with_one_changed_word_are_found(sizes):
     question, answer = (prose(300 + i, n) for i, n in enumerate(sizes))
     others = [(i, f"{prose(400 + i, 20)}. {prose(500 + i, 4)}") for i in range(1, 20)]
-    index = decontamination.Index([(0, f"{question}. {answer.capitalize()}."), *others], 0.5, 0.5)
+    items = [(0, f"{question}. {answer.capitalize()}."), *others]
+    index = decontamination.Index(items, 0.5, 0.5, statistics(items))
     copied = f"{question} {answer}".split()
     for i in range(len(copied)):
         text = " ".join([prose(1, 50), *copied[:i], "changed", *copied[i + 1 :], prose(2, 50)])
