@@ -8,6 +8,7 @@ import pytest
 
 from marquee import jobs
 from marquee.plans import catalogue_sql as sql
+from marquee.sources.publish import Warehouse
 
 TABLES = {
     "movies": jobs.load_movies, "keywords": jobs.load_keywords, "credits": jobs.load_credits,
@@ -45,7 +46,8 @@ def stored(request, spark, data_dir, tmp_path_factory):
     db = duckdb.connect()
     for name, load in TABLES.items():
         load(spark, source, folder)
-        db.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/load_{name}/run=*/*.parquet', hive_partitioning = false)")
+        [version] = Warehouse(folder).versions(spark, f"load_{name}")
+        db.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{version}/*.parquet', hive_partitioning = false)")
     return source, db
 
 
