@@ -15,6 +15,15 @@ from pyspark.sql.types import StructType
 from marquee.sources.publish import Warehouse
 
 
+def _forget(spark: SparkSession, database: str, table: str) -> None:
+    """Free a name that points to files elsewhere; a table that owns its files is never dropped."""
+    kind = {t.name: t.tableType for t in spark.catalog.listTables(database)}.get(table)
+    if kind == "MANAGED":
+        raise FileExistsError(f"{database}.{table} is a table of its own and would lose its rows")
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {database}.{table}")
+
+
 def offer(spark: SparkSession, warehouse: Warehouse, table: str, database: str = "default") -> None:
     """Make ``database.table`` mean the current rows of a published table.
 
@@ -25,15 +34,13 @@ def offer(spark: SparkSession, warehouse: Warehouse, table: str, database: str =
     paths = warehouse.versions(spark, table)
     if not paths:
         raise LookupError(f"table {table!r} has never been published in {warehouse.root}")
-    kind = {t.name: t.tableType for t in spark.catalog.listTables(database)}.get(table)
-    if kind:
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")  # the files of an external table stay
+    _forget(spark, database, table)
     if len(paths) == 1:
         spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{paths[0]}'")
         return
     columns = ", ".join(f"`{c}`" for c in StructType.fromDDL(ddl).names)
     for i, path in enumerate(paths):
-        spark.sql(f"DROP TABLE IF EXISTS {name}_part{i}")
+        _forget(spark, database, f"{table}_part{i}")
         spark.sql(f"CREATE TABLE {name}_part{i} ({ddl}) USING parquet LOCATION '{path}'")
     rows = " UNION ALL ".join(f"SELECT {columns} FROM {name}_part{i}" for i in range(len(paths)))
     spark.sql(f"CREATE VIEW {name} AS {rows}")

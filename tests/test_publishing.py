@@ -110,6 +110,11 @@ def test_sql_names_cover_added_rows(spark, scratch):
         publish(spark, warehouse, spark.range(2), tag, mode=mode)
         catalog.offer(spark, warehouse, "t", "added")
     assert spark.table("added.t").count() == 4
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS owned LOCATION '{scratch}/owned'")
+    spark.range(3).write.mode("overwrite").saveAsTable("owned.t")
+    with pytest.raises(FileExistsError):
+        catalog.offer(spark, warehouse, "t", "owned")
+    assert spark.table("owned.t").count() == 3
 
 
 def test_an_upsert_during_a_merge_still_counts(spark, scratch):
