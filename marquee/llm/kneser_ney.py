@@ -1,19 +1,20 @@
-"""Interpolated modified Kneser-Ney language model over word pairs.
+"""Interpolated modified Kneser-Ney language model over word sequences of any order.
 
-Counting. Tasks count the word pairs of a block of text in sorted arrays and send them, packed,
-to the shard of the pair's first word. There the arrays are merged into the model: for each
-word its count and how many followers it has once, twice and more often, and for each pair its
-count. A second shuffle counts before how many different words each word occurs. No word text
-is kept: words are 64-bit hashes, and each shard is a file of sorted hash arrays.
+Counting. Tasks count the longest sequences of a block of text and send them, packed, to the
+shard of their first words. There they are merged and stored, and each shard passes on the
+sequences without their first word, with the number of different words seen before them. These
+are merged and stored in turn, down to single words. No word text is kept: words and sequences
+are 64-bit hashes, and each shard is a file of sorted hash arrays.
 
-Scoring. Workers map the shards into memory and look up each block's words and pairs by binary
+Scoring. Workers map the shards into memory and look up each block's sequences by binary
 search, shard by shard, so that memory use does not grow with the model.
 
-    p(w | h) = max(c(hw) - D, 0) / c(h) + g(h) p(w)
+    p(w | h) = max(c(hw) - D, 0) / c(h) + g(h) p(w | h without its first word)
     p(w)     = (N(w) - d) / N        p(unknown) = what the discounts d leave over
 
-c are counts, N(w) the number of words seen before w, D and d the discounts for counts of one,
-two and more, and g(h) the share that the discounts leave to the lower order.
+c counts the longest sequences and those that begin a text; for other sequences it is the number
+of different words seen before them, as is N for single words. D and d are the discounts for
+counts of one, two and more, and g(h) is the share that they leave to the shorter sequence.
 
 Defined results: NULL and empty texts are one end token; without training text the score is
 the base score; repeated rows count and score each; an empty table gives an empty one.
@@ -36,149 +37,167 @@ from marquee.session import new_work_dir
 
 #: Neither can be a word, as both are white space.
 BEGIN, END = (np.uint64(xxhash.xxh3_64_intdigest(x)) for x in (b"\r", b"\n"))
-#: Pairs that a shard holds before it merges them.
-MERGE = 4_000_000
-_PACKED = "shard int, first binary, sizes binary, second binary, counts binary, file string, stats array<long>"
+#: Sequences that a task holds before it merges them.
+MERGE = 3_000_000
+#: Bytes of text whose sequences make up one shard.
+SHARD_BYTES = 32 << 20
+#: Files that a worker keeps mapped.
+MAPPED = 10_000
+_PACKED = "shard int, words binary, counts binary, raw binary, length int, file string, layout array<long>, stats array<long>"
 _PACKED_SCHEMA = pa.schema(
-    [("shard", pa.int32()), ("first", pa.binary()), ("sizes", pa.binary()), ("second", pa.binary()),
-     ("counts", pa.binary()), ("file", pa.string()), ("stats", pa.list_(pa.int64()))]
+    [("shard", pa.int32()), ("words", pa.binary()), ("counts", pa.binary()), ("raw", pa.binary()), ("length", pa.int32()),
+     ("file", pa.string()), ("layout", pa.list_(pa.int64())), ("stats", pa.list_(pa.int64()))]
 )
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each between BEGIN and END, and their number per text."""
+def _tokens(batch: pa.RecordBatch, begins: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of all texts, each after ``begins`` BEGINs and before END; where words and ENDs stand; words per text."""
     parts, sizes = [], []
     for text in raw_bytes(batch, "text"):
         words = text.lower().split()
         parts.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
         sizes.append(len(words))
     sizes = np.array(sizes)
-    out = np.empty(int(sizes.sum()) + 2 * len(sizes), np.uint64)
-    ends = np.cumsum(sizes + 2)
-    inner = np.ones(len(out), bool)
-    inner[ends - 1] = inner[ends - sizes - 2] = False
-    out[inner] = np.concatenate(parts)
-    out[ends - 1], out[ends - sizes - 2] = END, BEGIN
-    return out, sizes
+    ends = np.cumsum(sizes + begins + 1) - 1
+    out = np.full(ends[-1] + 1, BEGIN)
+    real = np.ones(len(out), bool)
+    for i in range(begins):
+        real[ends - sizes - 1 - i] = False
+    at = np.flatnonzero(real)
+    real[ends] = False
+    out[real], out[ends] = np.concatenate(parts), END
+    return out, at, sizes
+
+
+def _joined(first: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a sequence, from that of all but its last word and that word."""
+    x = first * np.uint64(0x9E3779B97F4A7C15) + word
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _heads(*keys: np.ndarray) -> np.ndarray:
-    """Where a new combination of sorted keys begins."""
-    new = np.ones(len(keys[0]), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    return np.flatnonzero(new)
+def _hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of sequences without and with their last word; a column of ``words`` is a sequence."""
+    before = key = words[0]
+    for word in words[1:]:
+        before, key = key, _joined(key, word)
+    return before, key
 
 
-def _merged(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((second, first))
-    first, second, counts = first[order], second[order], counts[order]
-    at = _heads(first, second)
-    return first[at], second[at], np.add.reduceat(counts, at) if len(at) else counts
+def _heads(keys: np.ndarray) -> np.ndarray:
+    """Where a new sorted key begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
 
 
-def _shard(words: np.ndarray, shards: int) -> np.ndarray:
-    return ((words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+def _merged(words: np.ndarray, counts: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Equal sequences as one with their summed counts, sorted by hash."""
+    _, keys = _hashes(words)
+    order = np.argsort(keys)
+    at = _heads(keys[order])
+    return words[:, order[at]], np.add.reduceat(counts[order], at), np.add.reduceat(raw[order], at)
 
 
-def _pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    x = first * np.uint64(0x9E3779B97F4A7C15) + second
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(values), codec="zstd", asbytes=True)
 
 
-def _packed(first: np.ndarray, second: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Pairs sorted by first word as one row per shard; single words come as pairs with themselves."""
-    edges = np.searchsorted(_shard(first, shards), np.arange(shards + 1))
+def _unsqueezed(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), np.uint64)
+
+
+def _packed(words: np.ndarray, counts: np.ndarray, raw: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Sequences as one row per shard; those with the same first words stand together."""
+    before, _ = _hashes(words)
+    order = np.argsort(before)
+    edges = np.searchsorted(_shard(before[order], shards), np.arange(shards + 1))
     rows = []
     for shard in np.flatnonzero(np.diff(edges)):
-        a, b = edges[shard], edges[shard + 1]
-        at = _heads(first[a:b])
+        part = order[edges[shard] : edges[shard + 1]]
         rows.append({
-            "shard": int(shard), "first": first[a:b][at].tobytes(),
-            "sizes": np.diff(np.append(at, b - a)).astype(np.uint32).tobytes(),
-            "second": b"" if second is first else second[a:b].tobytes(), "counts": counts[a:b].astype(np.uint32).tobytes(),
+            "shard": int(shard), "words": _squeezed(words[:, part]), "length": len(part),
+            "counts": _squeezed(counts[part].astype(np.uint64)), "raw": _squeezed(raw[part].astype(np.uint64)),
         })
     return pa.RecordBatch.from_pylist(rows, schema=_PACKED_SCHEMA)
 
 
-def _count_pairs(shards: int):
+def _count(order: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 24 << 20):
-            words, _ = _tokens(batch)
-            real = words[:-1] != END
-            first, second = words[:-1][real], words[1:][real]
-            yield _packed(*_merged(first, second, np.ones(len(first), np.int64)), shards)
+            tokens, at, _ = _tokens(batch, order - 1)
+            once = np.ones(len(at), np.int64)
+            words = np.stack([tokens[at - i] for i in reversed(range(order))])
+            yield _packed(*_merged(words, once, once), shards)
 
     return run
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, ...]:
-    first = np.repeat(np.frombuffer(row["first"], np.uint64), np.frombuffer(row["sizes"], np.uint32))
-    second = np.frombuffer(row["second"], np.uint64) if row["second"] else first
-    return first, second, np.frombuffer(row["counts"], np.uint32).astype(np.int64)
+def _by_shard(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict | tuple[int, tuple[np.ndarray, ...]]]:
+    """Merged sequences of each shard, as rows come sorted by shard; rows that name files as they are."""
 
+    def merge(held: list) -> tuple[np.ndarray, ...]:
+        words, counts, raw = zip(*held)
+        return _merged(np.concatenate(words, axis=1), np.concatenate(counts), np.concatenate(raw))
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
-    """Merged pairs of each shard; rows come sorted by shard."""
     now, held, size = -1, [], 0
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             if row["file"]:
+                yield row
                 continue
             if row["shard"] != now:
                 if held:
-                    yield now, _merged(*map(np.concatenate, zip(*held)))
+                    yield now, merge(held)
                 now, held, size = row["shard"], [], 0
-            held.append(_unpacked(row))
-            size += len(held[-1][0])
-            if len(held) > 1 and size > max(MERGE, 2 * len(held[0][0])):
-                held = [_merged(*map(np.concatenate, zip(*held)))]
-                size = len(held[0][0])
+            n = row["length"]
+            counts, raw = (_unsqueezed(row[c], n).astype(np.int64) for c in ("counts", "raw"))
+            held.append((_unsqueezed(row["words"], order * n).reshape(order, n), counts, raw))
+            size += n
+            if len(held) > 1 and size > max(MERGE, 2 * len(held[0][1])):
+                held = [merge(held)]
+                size = len(held[0][1])
     if held:
-        yield now, _merged(*map(np.concatenate, zip(*held)))
-
-
-def _of_counts(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
-
-
-def _write_pairs(folder: str, shards: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (first, second, counts) in _by_shard(batches):
-            at = _heads(first)
-            keys = _pair_key(first, second)
-            order = np.argsort(keys)
-            path = new_name(folder, f"pairs-{shard}")
-            followers = [np.add.reduceat(counts == n, at, dtype=np.int64) for n in (1, 2)]
-            sizes = np.diff(np.append(at, len(first)))
-            write(
-                path, keys[order], first[at], np.add.reduceat(counts, at).astype(np.uint64),
-                *[x.astype(np.uint32) for x in (*followers, sizes - sum(followers))], counts[order].astype(np.uint64),
-            )
-            stats = [len(first), len(at), int(counts.sum()), *_of_counts(counts)]
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "file": path, "stats": stats}], schema=_PACKED_SCHEMA)
-            words, before = np.unique(second, return_counts=True)
-            yield _packed(words, words, before, shards)
+        yield now, merge(held)
 
-    return run
 
+def _write(folder: str, order: int, shards: int):
+    """Store sequences of ``order`` words and pass on the shorter ones within them."""
 
-def _write_words(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: list[dict] = []
-
-        def watched() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = batch.filter(batch.column("file").is_valid())
-                known.extend(found.select(["shard", "file", "stats"]).to_pylist())
-                yield batch
-
-        for shard, (words, _, before) in _by_shard(watched()):
-            path = new_name(folder, f"words-{shard}")
-            write(path, words, before.astype(np.uint32))
-            known.append({"shard": shard, "file": path, "stats": [len(words), *_of_counts(before)]})
-        yield pa.RecordBatch.from_pylist(known, schema=pa.schema([_PACKED_SCHEMA.field(n) for n in ("shard", "file", "stats")]))
+        for found in _by_shard(batches, order):
+            if isinstance(found, dict):
+                yield pa.RecordBatch.from_pylist([found], schema=_PACKED_SCHEMA)
+                continue
+            shard, (words, counts, raw) = found
+            before, keys = _hashes(words)
+            counts = np.where(words[0] == BEGIN, raw, counts)  # nothing but BEGIN precedes BEGIN
+            if order > 1:
+                by = np.argsort(before)
+                at = _heads(before[by])
+                totals = np.add.reduceat(counts[by], at)
+                followers = [np.add.reduceat(x[by], at, dtype=np.int64) for x in (counts == 1, counts == 2, counts > 2)]
+                arrays = [keys, counts, before[by][at], totals, *followers]
+            else:
+                arrays = [keys, counts, raw]
+            arrays = [_narrow(x) if x.dtype == np.int64 else x for x in arrays]
+            path = new_name(folder, f"words{order}-{shard}")
+            # every array begins at a multiple of eight bytes
+            write(path, *[part for x in arrays for part in (x, bytes(-x.nbytes % 8))])
+            classes = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
+            row = {
+                "shard": shard, "file": path, "length": order, "layout": [n for x in arrays for n in (len(x), x.itemsize)],
+                "stats": [len(keys), int(counts.sum()), int(raw.sum()), *classes.tolist()],
+            }
+            yield pa.RecordBatch.from_pylist([row], schema=_PACKED_SCHEMA)
+            if order > 1:
+                yield _packed(*_merged(words[1:], np.ones(len(keys), np.int64), raw), shards)
 
     return run
 
@@ -192,45 +211,44 @@ def _discounts(n: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Where the shards lie, and what holds for the whole corpus."""
+    """Where the shards lie, and what holds for the whole corpus.
+
+    ``files`` and ``discounts`` have one entry per length of sequence, from single words on.
+    """
 
+    order: int
     shards: int
-    pairs: dict[int, tuple[str, int, int]] = field(default_factory=dict)
-    words: dict[int, tuple[str, int]] = field(default_factory=dict)
+    files: list[dict[int, tuple[str, list[int]]]] = field(default_factory=list)
+    discounts: list[np.ndarray] = field(default_factory=list)
     tokens: int = 0
     distinct: int = 0
     total: int = 0
-    pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
-    word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     unknown: float = 1.0
 
 
-def count(docs: DataFrame) -> Model:
-    """Count all texts of ``docs`` and store the model in the cluster's shared folder."""
+def count(docs: DataFrame, order: int = 3) -> Model:
+    """Count all texts of ``docs`` and store the model in the cluster's shared folder.
+
+    ``order`` is the length of the longest sequences: a word is predicted from ``order`` - 1 others.
+    """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "language-model")
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = docs.select("text").mapInArrow(_count_pairs(shards), _PACKED)
-    pairs = pairs.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_write_pairs(folder, shards), _PACKED)
-    words = pairs.repartition(shards, "shard").sortWithinPartitions("shard")
-    found = words.mapInArrow(_write_words(folder), "shard int, file string, stats array<long>").collect()  # two rows a shard
-    model = Model(shards)
-    n, m = np.zeros(4), np.zeros(4)
-    for shard, file, stats in found:
-        if len(stats) == 7:
-            model.pairs[shard] = (file, stats[0], stats[1])
-            model.total += stats[0]
-            model.distinct += stats[1]  # with BEGIN, which stands for END here
-            model.tokens += stats[2]
-            n += stats[3:]
-        else:
-            model.words[shard] = (file, stats[0])
-            m += stats[1:]
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    rows = docs.select("text").mapInArrow(_count(order, shards), _PACKED)
+    for length in range(order, 0, -1):
+        rows = rows.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_write(folder, length, shards), _PACKED)
+    found = rows.select("shard", "length", "file", "layout", "stats").collect()  # a row per shard and length
+    model = Model(order, shards, [{} for _ in range(order)])
+    stats = np.zeros((order, 8))
+    for shard, length, file, layout, numbers in found:
+        model.files[length - 1][shard] = (file, layout)
+        stats[length - 1] += numbers
+    model.distinct, model.total, model.tokens = map(int, stats[0, :3])
+    model.discounts = [_discounts(row[3:7]) for row in stats]
     if model.total:
-        model.pair_discounts, model.word_discounts = _discounts(n), _discounts(m)
-        d = model.word_discounts
-        many = sum(size for _, size in model.words.values()) - m[0] - m[1]
-        model.unknown = float(d[1] * m[0] + d[2] * m[1] + d[3] * many) / model.total
+        ones, twos, *more = stats[0, 3:]
+        model.unknown = float(model.discounts[0][1:] @ [ones, twos, sum(more)]) / model.total
     return model
 
 
@@ -245,76 +263,71 @@ class _Shards:
     def __init__(self, model: Model):
         self.model, self.open = model, {}
 
-    def _file(self, path: str):
+    def _arrays(self, path: str, layout: list[int]) -> list[np.ndarray]:
         if path not in self.open:
+            if len(self.open) >= MAPPED:
+                self.open.clear()
             self.open[path] = mapped(path)
-        return self.open[path]
-
-    def words(self, words: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of sorted words: count, share left to the lower order, words seen before it."""
-        model = self.model
-        counts, left, before = np.zeros(len(words)), np.ones(len(words)), np.zeros(len(words), np.int64)
-        edges = np.searchsorted(_shard(words, model.shards), np.arange(model.shards + 1))
-        for shard in np.flatnonzero(np.diff(edges)):
-            part = slice(edges[shard], edges[shard + 1])
-            if shard in model.pairs:
-                path, pairs, size = model.pairs[shard]
-                data, start = self._file(path), 8 * pairs
-                at, hit = _find(np.frombuffer(data, np.uint64, size, start), words[part])
-                total = np.frombuffer(data, np.uint64, size, start + 8 * size)[at].astype(float)
-                rest = sum(
-                    d * np.frombuffer(data, np.uint32, size, start + (16 + 4 * i) * size)[at]
-                    for i, d in enumerate(model.pair_discounts[1:])
-                )
-                counts[part] = np.where(hit, total, 0)
-                left[part] = np.where(hit, rest / total, 1)
-            if shard in model.words:
-                path, size = model.words[shard]
-                data = self._file(path)
-                at, hit = _find(np.frombuffer(data, np.uint64, size), words[part])
-                before[part] = np.where(hit, np.frombuffer(data, np.uint32, size, 8 * size)[at], 0)
-        return counts, left, before
-
-    def pairs(self, words: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Counts of pairs, given as positions in sorted ``words``."""
-        model, out = self.model, np.zeros(len(first), np.int64)
-        order = np.argsort(first, kind="stable")
-        edges = np.searchsorted(_shard(words, model.shards)[first[order]], np.arange(model.shards + 1))
+        arrays, start = [], 0
+        for size, width in zip(layout[::2], layout[1::2]):
+            arrays.append(np.frombuffer(self.open[path], f"u{width}", size, start))
+            start += -(-size * width // 8) * 8
+        return arrays
+
+    def _parts(self, length: int, keys: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """Positions of ``keys`` that lie in the same shard, and its arrays."""
+        order = np.argsort(keys)
+        edges = np.searchsorted(_shard(keys[order], self.model.shards), np.arange(self.model.shards + 1))
         for shard in np.flatnonzero(np.diff(edges)):
-            if shard in model.pairs:
-                path, pairs, size = model.pairs[shard]
-                data, rows = self._file(path), order[edges[shard] : edges[shard + 1]]
-                at, hit = _find(np.frombuffer(data, np.uint64, pairs), _pair_key(words[first[rows]], words[second[rows]]))
-                out[rows] = np.where(hit, np.frombuffer(data, np.uint64, pairs, 8 * pairs + 28 * size)[at], 0)
-        return out
+            if shard in self.model.files[length - 1]:
+                yield order[edges[shard] : edges[shard + 1]], self._arrays(*self.model.files[length - 1][shard])
+
+    def words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each word: how many words are seen before it, and how often it occurs."""
+        before, seen = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        for rows, (keys, counts, raw) in self._parts(1, words):
+            at, hit = _find(keys, words[rows])
+            before[rows], seen[rows] = np.where(hit, counts[at], 0), np.where(hit, raw[at], 0)
+        return before, seen
+
+    def sequences(self, length: int, before: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of sequences, given without and with their last word: discounted share, and what is left to shorter ones."""
+        share, left = np.zeros(len(whole)), np.ones(len(whole))
+        discounts = self.model.discounts[length - 1]
+        for rows, (keys, counts, contexts, totals, *followers) in self._parts(length, before):
+            at, known = _find(contexts, before[rows])
+            total = totals[at].astype(float)
+            rest = sum(d * x[at] for d, x in zip(discounts[1:], followers))
+            left[rows] = np.where(known, rest / total, 1)
+            at, hit = _find(keys, whole[rows])
+            n = counts[at].astype(np.int64)
+            share[rows] = np.where(hit & known, (n - discounts[np.minimum(n, 3)]) / total, 0)
+        return share, left
 
 
 def _scored(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = _Shards(model)
         for batch in by_bytes(batches, "text"):
-            tokens, sizes = _tokens(batch)
-            words, token = np.unique(tokens, return_inverse=True)
-            counts, left, before = shards.words(words)
-            begin, end = np.searchsorted(words, [BEGIN, END])
-            real = tokens[:-1] != END
-            first, second = token[:-1][real], token[1:][real]
-            seen = counts.copy()
-            seen[end] = counts[begin]  # as many texts end as begin
-            base = np.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
+            tokens, at, sizes = _tokens(batch, model.order - 1)
+            words, place = np.unique(tokens[at], return_inverse=True)
+            before, seen = shards.words(words)
+            base = np.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))[place]
+            score = base
             if model.total:
-                lower = (before - model.word_discounts[np.minimum(before, 3)]) / model.total
-                lower[before == 0] = model.unknown
-                pairs = shards.pairs(words, first, second)
-                higher = np.maximum(pairs - model.pair_discounts[np.minimum(pairs, 3)], 0) / np.maximum(counts[first], 1)
-                score = np.log10(higher + left[first] * lower[second])
-            else:
-                score = base[second]
+                alone = (before - model.discounts[0][np.minimum(before, 3)]) / model.total
+                chance = np.where(before > 0, alone, model.unknown)[place]
+                keys = tokens
+                for length in range(2, model.order + 1):
+                    shorter, keys = keys, np.append(keys[:1], _joined(keys[:-1], tokens[1:]))
+                    share, left = shards.sequences(length, shorter[at - 1], keys[at])
+                    chance = share + left * chance
+                score = np.log10(chance)
             starts = np.cumsum(sizes + 1) - sizes - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes + 1, pa.int64()),
-                 pa.array(np.add.reduceat(seen[second] > 0, starts, dtype=np.int64)),
-                 pa.array(np.add.reduceat(base[second], starts)), pa.array(np.add.reduceat(score, starts))],
+                 pa.array(np.add.reduceat(seen[place] > 0, starts, dtype=np.int64)),
+                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"],
             )
 
