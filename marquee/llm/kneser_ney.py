@@ -43,9 +43,9 @@ MERGE = 3_000_000
 SHARD_BYTES = 32 << 20
 #: Files that a worker keeps mapped.
 MAPPED = 10_000
-_PACKED = "shard int, words binary, counts binary, raw binary, length int, file string, layout array<long>, stats array<long>"
+_PACKED = "shard int, words binary, distinct int, places binary, counts binary, raw binary, length int, file string, layout array<long>, stats array<long>"
 _PACKED_SCHEMA = pa.schema(
-    [("shard", pa.int32()), ("words", pa.binary()), ("counts", pa.binary()), ("raw", pa.binary()), ("length", pa.int32()),
+    [("shard", pa.int32()), ("words", pa.binary()), ("distinct", pa.int32()), ("places", pa.binary()), ("counts", pa.binary()), ("raw", pa.binary()), ("length", pa.int32()),
      ("file", pa.string()), ("layout", pa.list_(pa.int64())), ("stats", pa.list_(pa.int64()))]
 )
 
@@ -105,23 +105,32 @@ def _narrow(values: np.ndarray) -> np.ndarray:
 
 
 def _squeezed(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values), codec="zstd", asbytes=True)
+    """Compressed numbers of 32 or 64 bits, their first bytes together, then their second ones and so on."""
+    by_byte = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(np.ascontiguousarray(by_byte), codec="zstd", asbytes=True)
 
 
-def _unsqueezed(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), np.uint64)
+def _unsqueezed(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    by_byte = np.frombuffer(pa.decompress(data, width * size, codec="zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(by_byte.T).view(kind).ravel()
 
 
 def _packed(words: np.ndarray, counts: np.ndarray, raw: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Sequences as one row per shard; those with the same first words stand together."""
+    """Sequences as one row per shard: its distinct words, and where among them each sequence has its own."""
     before, _ = _hashes(words)
     order = np.argsort(before)
     edges = np.searchsorted(_shard(before[order], shards), np.arange(shards + 1))
     rows = []
     for shard in np.flatnonzero(np.diff(edges)):
         part = order[edges[shard] : edges[shard + 1]]
+        distinct, places = np.unique(words[:, part], return_inverse=True)
+        places = places.reshape(len(words), -1).astype(np.uint32)
+        by = np.lexsort(places[::-1])
+        part = part[by]
         rows.append({
-            "shard": int(shard), "words": _squeezed(words[:, part]), "length": len(part),
+            "shard": int(shard), "words": _squeezed(distinct), "distinct": len(distinct), "length": len(part),
+            "places": _squeezed(places[:, by]),
             "counts": _squeezed(counts[part].astype(np.uint64)), "raw": _squeezed(raw[part].astype(np.uint64)),
         })
     return pa.RecordBatch.from_pylist(rows, schema=_PACKED_SCHEMA)
@@ -157,8 +166,9 @@ def _by_shard(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict |
                     yield now, merge(held)
                 now, held, size = row["shard"], [], 0
             n = row["length"]
-            counts, raw = (_unsqueezed(row[c], n).astype(np.int64) for c in ("counts", "raw"))
-            held.append((_unsqueezed(row["words"], order * n).reshape(order, n), counts, raw))
+            places = _unsqueezed(row["places"], order * n, np.uint32).reshape(order, n)
+            words = _unsqueezed(row["words"], row["distinct"], np.uint64)[places]
+            held.append((words, *(_unsqueezed(row[c], n, np.int64) for c in ("counts", "raw"))))
             size += n
             if len(held) > 1 and size > max(MERGE, 2 * len(held[0][1])):
                 held = [merge(held)]
@@ -183,7 +193,8 @@ def _write(folder: str, order: int, shards: int):
                 at = _heads(before[by])
                 totals = np.add.reduceat(counts[by], at)
                 followers = [np.add.reduceat(x[by], at, dtype=np.int64) for x in (counts == 1, counts == 2, counts > 2)]
-                arrays = [keys, counts, before[by][at], totals, *followers]
+                many = totals > 1  # others have one follower, once
+                arrays = [keys, counts, *(x[many] for x in (before[by][at], totals, *followers))]
             else:
                 arrays = [keys, counts, raw]
             arrays = [_narrow(x) if x.dtype == np.int64 else x for x in arrays]
@@ -290,19 +301,23 @@ class _Shards:
             before[rows], seen[rows] = np.where(hit, counts[at], 0), np.where(hit, raw[at], 0)
         return before, seen
 
-    def sequences(self, length: int, before: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of sequences, given without and with their last word: discounted share, and what is left to shorter ones."""
-        share, left = np.zeros(len(whole)), np.ones(len(whole))
+    def sequences(self, length: int, before: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of sequences whose first words are known, given without and with their last word.
+
+        Returns whether they are known, their discounted share, and what is left to shorter ones.
+        """
         discounts = self.model.discounts[length - 1]
+        found, share, left = np.zeros(len(whole), bool), np.zeros(len(whole)), np.full(len(whole), discounts[1])
         for rows, (keys, counts, contexts, totals, *followers) in self._parts(length, before):
-            at, known = _find(contexts, before[rows])
-            total = totals[at].astype(float)
-            rest = sum(d * x[at] for d, x in zip(discounts[1:], followers))
-            left[rows] = np.where(known, rest / total, 1)
+            total = np.ones(len(rows))
+            if len(contexts):
+                at, many = _find(contexts, before[rows])
+                at, total[many] = at[many], totals[at[many]]
+                left[rows[many]] = sum(d * x[at] for d, x in zip(discounts[1:], followers)) / total[many]
             at, hit = _find(keys, whole[rows])
             n = counts[at].astype(np.int64)
-            share[rows] = np.where(hit & known, (n - discounts[np.minimum(n, 3)]) / total, 0)
-        return share, left
+            found[rows], share[rows] = hit, np.where(hit, (n - discounts[np.minimum(n, 3)]) / total, 0)
+        return found, share, left
 
 
 def _scored(model: Model):
@@ -313,17 +328,19 @@ def _scored(model: Model):
             words, place = np.unique(tokens[at], return_inverse=True)
             before, seen = shards.words(words)
             base = np.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))[place]
-            score = base
+            score, starts = base, np.cumsum(sizes + 1) - sizes - 1
             if model.total:
                 alone = (before - model.discounts[0][np.minimum(before, 3)]) / model.total
                 chance = np.where(before > 0, alone, model.unknown)[place]
-                keys = tokens
+                keys, found = tokens, before[place] > 0
                 for length in range(2, model.order + 1):
                     shorter, keys = keys, np.append(keys[:1], _joined(keys[:-1], tokens[1:]))
-                    share, left = shards.sequences(length, shorter[at - 1], keys[at])
-                    chance = share + left * chance
+                    known = np.append(True, found[:-1])
+                    known[starts] = True  # a text has begun before
+                    found = np.zeros(len(at), bool)
+                    found[known], share, left = shards.sequences(length, shorter[at[known] - 1], keys[at[known]])
+                    chance[known] = share + left * chance[known]
                 score = np.log10(chance)
-            starts = np.cumsum(sizes + 1) - sizes - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes + 1, pa.int64()),
                  pa.array(np.add.reduceat(seen[place] > 0, starts, dtype=np.int64)),
