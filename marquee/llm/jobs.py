@@ -72,10 +72,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
-    """Language-model score of every document; the model is counted outside fold 1."""
+def document_perplexity(spark: SparkSession, folder: str, order: int = 2) -> DataFrame:
+    """Language-model score of every document; the model is counted outside fold 1.
+
+    With ``order`` 3 a word is predicted from two others; counting then writes about six times
+    the size of the documents to disk, against under four times with 2.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = kneser_ney.count(docs.where(F.coalesce(fold(), F.lit(0)) != 1))
+    model = kneser_ney.count(docs.where(F.coalesce(fold(), F.lit(0)) != 1), order)
     held_out = (F.coalesce(fold(), F.lit(0)) == 1).alias("held_out")
     return kneser_ney.score(docs, model).select(
         "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
