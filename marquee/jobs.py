@@ -492,7 +492,25 @@ def load_arriving_files(spark: SparkSession, source_dir: str, warehouse_dir: str
     return arrivals.arrival_counts(spark, wh)
 
 
+def stream_enriched_ratings(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give arriving ratings their movie's title and genres, also where the link arrives later.
+
+    Without ``warehouse_dir`` the delivered movies and the links known so far are loaded first.
+    """
+    from marquee.streaming import arrivals, enrichment
+
+    wh = _loaded(spark, source_dir, warehouse_dir, load_movie_delivery, load_links)
+    enrichment.enrich_arrivals(arrivals.arrival_stream(spark, source_dir), wh, f"{wh.root}/_enrichment_progress")
+    return enrichment.enriched_ratings(spark, wh)
+
+
 # Models ---------------------------------------------------------------------------
+def predict_movie_revenue(spark: SparkSession, source_dir: str | Delivery) -> DataFrame:
+    from marquee.plans import revenue
+
+    return revenue.predict_movie_revenue(_delivery(source_dir).movies(spark))
+
+
 def predict_held_out_ratings(spark: SparkSession, source_dir: str | Delivery, seed: int = 7) -> DataFrame:
     from marquee.plans import recommend
 

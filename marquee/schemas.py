@@ -50,6 +50,8 @@ LINKS = "movieid int, imdbid bigint, tmdbid bigint"
 
 RATINGS = "userid int, movieid int, rating decimal(3,1), timestamp bigint"
 
+ENRICHED_RATINGS = RATINGS + ", original_title string, genre_ids array<bigint>"
+
 # Raw columns of the other files, in file order.
 RAW_COLUMNS = {
     "movies": RAW_MOVIE_COLUMNS,
@@ -83,6 +85,8 @@ TABLES = {
     "genre_popularity_by_year": GENRE_POPULARITY,
     "best_rated_by_year": BEST_RATED,
     "director_genre_flags": DIRECTOR_FLAGS,
+    "enriched_ratings": ENRICHED_RATINGS,
+    "waiting_ratings": RATINGS,
 }
 
 # Genre ids the director report looks for.
