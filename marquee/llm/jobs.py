@@ -76,7 +76,7 @@ def document_perplexity(spark: SparkSession, folder: str, order: int = 2) -> Dat
     """Language-model score of every document; the model is counted outside fold 1.
 
     With ``order`` 3 a word is predicted from two others; counting then writes about six times
-    the size of the documents to disk, against under four times with 2.
+    the size of the documents to disk, against two times with 2.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = kneser_ney.count(docs.where(F.coalesce(fold(), F.lit(0)) != 1), order)
