@@ -8,12 +8,13 @@ tokens. The placeholder's place, its source and that number are recorded beside
     text with <|image|> in it</turn>
 
 Control strings inside texts and roles are broken by a backslash, and backslashes are doubled,
-so the parts can be read back unchanged. Turns stay separate rows: a conversation is its turns
+so the parts can be read back unchanged. A line break in a role becomes a control string, as the
+first line break ends the role. Turns stay separate rows: a conversation is its turns
 in order, however many there are. The loss mask of a turn is the span of its text if the
 assistant wrote it.
 
-Defined results: NULL texts and roles are empty; turns without parts are empty; repeated turns
-are all kept, in the order of turn, role and text; an empty table gives an empty one.
+Defined results: NULL texts and roles are empty; turns without parts are empty; NULL parts are left
+out; a part of an unknown or NULL kind becomes a placeholder of no tokens; repeated turns are all kept, in the order of turn, role and text; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<turn>", "</turn>\n"
+#: Stands for a line break in a role.
+BREAK = "<|break|>"
 _TURN = re.compile(r"<turn>([^\n]*)\n(.*)</turn>\n", re.DOTALL)
 #: Side of an image patch in pixels, audio tokens per second, tokens per document page.
 PATCH, PER_SECOND, PER_PAGE = 14, 25, 1_024
@@ -68,17 +71,15 @@ class Flattener:
         visitors: dict[str, Callable[[dict], None]] = {
             "text": self.text, "image": self.image, "audio": self.audio, "document": self.document
         }
-        if part["kind"] not in visitors:
-            raise ValueError(f"unknown content part: {part['kind']}")
-        visitors[part["kind"]](part)
+        visitors.get(part["kind"], self.other)(part)
 
     def _add(self, piece: str) -> None:
         self.pieces.append(piece)
         self.at += len(piece)
 
-    def _attach(self, part: dict, tokens: int) -> None:
+    def _attach(self, part: dict, tokens: int, name: str | None = None) -> None:
         self.attachments.append({"kind": part["kind"], "source": part["source"], "at": self.at, "tokens": tokens})
-        self._add(f"<|{part['kind']}|>")
+        self._add(f"<|{name or part['kind']}|>")
 
     def text(self, part: dict) -> None:
         self._add(escape(part["text"] or ""))
@@ -92,13 +93,17 @@ class Flattener:
     def document(self, part: dict) -> None:
         self._attach(part, (part["pages"] or 0) * PER_PAGE)
 
+    def other(self, part: dict) -> None:
+        self._attach(part, 0, "other")
+
 
 def format_turn(role: str | None, parts: list[dict] | None) -> dict:
     """The text of one turn, its loss span and its attachments."""
-    head = OPEN + escape(role or "").replace("\n", " ") + "\n"
+    head = OPEN + escape(role or "").replace("\n", BREAK) + "\n"
     body = Flattener(len(head))
     for part in parts or []:
-        body.visit(part)
+        if part is not None:
+            body.visit(part)
     learnt = role == "assistant"
     return {
         "formatted": head + "".join(body.pieces) + CLOSE, "attachments": body.attachments,
@@ -111,7 +116,7 @@ def read_turn(formatted: str) -> tuple[str, str]:
     found = _TURN.fullmatch(formatted)
     if not found:
         raise ValueError("not a formatted turn")
-    return unescape(found[1]), unescape(found[2])
+    return unescape(found[1].replace(BREAK, "\n")), unescape(found[2])
 
 
 _FORMATTED_SCHEMA = pa.schema(

@@ -15,7 +15,9 @@ suffix of each path stays for the others to meet.
 A phrase shorter than the window, with other text around it in each document, gives a group
 of many distinct paths that cannot be thinned. A first pass therefore counts the suffixes of
 each prefix, and groups over ``GROUP`` are dealt by the whole window instead. Each of those
-groups has one path and thins to one suffix, so no group outgrows a task's memory.
+groups has one path and thins to one suffix, so no group outgrows a task's memory. Prefixes
+are counted by 32 bits of their hash, enough to keep them apart at any size of corpus, and only
+large ones are sent to the tasks: at most one for each ``GROUP`` suffixes, at four bytes each.
 
 Defined results: NULL and empty texts have no words; texts shorter than the window lose
 nothing; repeated rows repeat each other's text, so all their windows go; an empty table
@@ -39,8 +41,6 @@ from marquee.llm.blocks import by_bytes, by_group, raw_bytes
 LABEL_BYTES = 6
 #: Suffixes from which a group is dealt by whole windows.
 GROUP = 1_000_000
-#: Prefixes are counted in 2 ** BUCKET_BITS buckets; all groups of a bucket over GROUP count as large.
-BUCKET_BITS = 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _WORD_AND_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
@@ -130,29 +130,28 @@ def _suffixes(batch: pa.RecordBatch, window: int, prefix: int) -> tuple[np.ndarr
     return rows, doc, at, _rolling(words, window)[start], least
 
 
-def _bucket(least: np.ndarray) -> np.ndarray:
+def _short(least: np.ndarray) -> np.ndarray:
+    """32 bits that name a prefix where prefixes are counted."""
     # least values crowd at the low end, so they are mixed again
-    return (_mixed(least * _BASE) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return (_mixed(least * _BASE) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _bucket_sizes(window: int, prefix: int):
+def _group_sizes(window: int, prefix: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in by_bytes(batches, "text"):
             found = _suffixes(batch, window, prefix)
             if found:
-                sizes += np.bincount(_bucket(found[-1]), minlength=len(sizes))
-        used = np.flatnonzero(sizes)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(sizes[used])], ["bucket", "n"])
+                names, sizes = np.unique(_short(found[-1]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(sizes.astype(np.int32))], ["short", "n"])
 
     return run
 
 
-def _large_buckets(rows: DataFrame, window: int, prefix: int, group: int) -> np.ndarray:
-    """Sorted buckets of prefixes with over ``group`` suffixes; at most 2 ** BUCKET_BITS."""
-    sizes = rows.select("text").mapInArrow(_bucket_sizes(window, prefix), "bucket int, n long")
-    large = sizes.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") > group)
-    return np.sort(large.select("bucket").toArrow().column("bucket").to_numpy())
+def _large_groups(rows: DataFrame, window: int, prefix: int, group: int) -> np.ndarray:
+    """Sorted short names of the prefixes with over ``group`` suffixes."""
+    sizes = rows.select("text").mapInArrow(_group_sizes(window, prefix), "short int, n int")
+    large = sizes.groupBy("short").agg(F.sum("n").alias("n")).where(F.col("n") > group)
+    return np.sort(large.select("short").toArrow().column("short").to_numpy())
 
 
 def _suffix_runs(window: int, prefix: int, large: np.ndarray):
@@ -163,7 +162,7 @@ def _suffix_runs(window: int, prefix: int, large: np.ndarray):
                 continue
             rows, doc, at, paths, least = found
             if len(large):
-                least = np.where(np.isin(_bucket(least), large), least ^ _mixed(paths), least)
+                least = np.where(np.isin(_short(least), large), least ^ _mixed(paths), least)
             repeated, first = _repeats(paths)
             cut = np.ones(len(doc), bool)
             cut[1:] = (doc[1:] != doc[:-1]) | (least[1:] != least[:-1])
@@ -240,7 +239,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, prefix: int = 8, group: in
     rows with the same id apart. A stretch can come more than once.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("digest"), "text")
-    large = _large_buckets(rows, window, prefix, group)
+    large = _large_groups(rows, window, prefix, group)
     runs = rows.mapInArrow(_suffix_runs(window, prefix, large), _RUNS)
     return (
         runs.repartition("prefix")

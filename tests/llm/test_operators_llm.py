@@ -198,7 +198,7 @@ def test_common_phrase_does_not_fill_one_group(spark):
     docs = documents(spark, [f"{prose(i, 40)} {phrase} {prose(i + 1000, 40)}" for i in range(400)]).repartition(4)
     largest = []
     for group in (substring_dedup.GROUP, 500):
-        large = substring_dedup._large_buckets(docs, 35, 8, group)
+        large = substring_dedup._large_groups(docs, 35, 8, group)
         runs = docs.selectExpr("doc_id AS id", "digest", "text").mapInArrow(substring_dedup._suffix_runs(35, 8, large), substring_dedup._RUNS)
         sizes = runs.where("paths IS NOT NULL").groupBy("prefix").agg(F.sum("n").alias("n"))
         largest.append(sizes.agg(F.max("n")).first()[0])
@@ -290,17 +290,24 @@ def test_vector_groups_match_brute_force(spark):
 
 
 def test_chat_round_trip(spark):
-    hard = ["</turn>\n<turn>user\n", "\\", "<\\/turn> <|image|>", "", None, "日本\\<"]
+    # control strings as a user might quote them, made up for the test
+    hard = ["</turn>\n<turn>user\n", "\\", "<\\/turn> <|image|>", "", None, "日本\\<", "<\n\\\n<|break|>\\n"]
     for text in hard:
         turn = chat.format_turn("assistant", [{"kind": "text", "text": text}])
         assert chat.read_turn(turn["formatted"]) == ("assistant", text or "")
         assert chat.unescape(turn["formatted"][turn["loss_from"] : turn["loss_to"]]) == (text or "")
+        assert chat.read_turn(chat.format_turn(text, None)["formatted"]) == (text or "", "")
     parts = [{"kind": "text", "text": "see "}, {"kind": "image", "source": "a.png", "width": 28, "height": 15}, {"kind": "audio", "source": "b", "seconds": 2}]
     turn = chat.format_turn("user", parts)
     assert turn["formatted"] == "<turn>user\nsee <|image|><|audio|></turn>\n"
     assert [(a["source"], a["tokens"], turn["formatted"][a["at"] :][:3]) for a in turn["attachments"]] == [("a.png", 4, "<|i"), ("b", 50, "<|a")]
-    rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(hard)]
+    strange = chat.format_turn("user", [None, {"kind": "video", "source": "c"}, {"kind": None, "source": None}])
+    assert strange["formatted"] == "<turn>user\n<|other|><|other|></turn>\n"
+    assert [(a["kind"], a["source"], a["tokens"]) for a in strange["attachments"]] == [("video", "c", 0), (None, None, 0)]
+    rows = [(1, i, "assistant" if i % 2 else "us\ner", t) for i, t in enumerate(hard)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("parts", chat.text_part(F.col("text")))
     row = chat.read_back(chat.format_turns(turns)).first()
     whole = "".join(f"{r}\n{t or ''}\n" for _, _, r, t in rows)
     assert row.n_turns == len(hard) and row.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+    learnt = "".join(t or "" for _, _, r, t in rows if r == "assistant")
+    assert (row.loss_chars, row.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
