@@ -2,10 +2,13 @@
 
 import random
 import statistics
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.components import connected_components
+from marquee.operators.pairs import pair_statistics
 from marquee.operators.sessions import sessionize
 from marquee.operators.stats import histogram_median, sorted_rank_median
 
@@ -62,3 +65,24 @@ def test_components(spark):
     got = {r["node"]: r["component"] for r in connected_components(nodes, e).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d",
                    "g": "g", "h": "h", "y": "y", "z": "y"}
+
+
+@pytest.mark.parametrize("block_items, min_common", [(1000, 1), (6, 1), (6, 3)])
+def test_pair_statistics(spark, block_items, min_common):
+    rnd = random.Random(8)
+    # one group holds every item; most hold few
+    held = {g: rnd.sample(range(40), 40 if g == 0 else rnd.randrange(6)) for g in range(60)}
+    rows = [(g, i, rnd.choice([0.5, 2.0, 5.0])) for g, items in held.items() for i in items]
+    df = spark.createDataFrame([*rows, (None, 1, 1.0), (1, None, 1.0), (1, 99, None)], "g long, i long, v double")
+    of = defaultdict(list)
+    for g, a, x in rows:
+        for h, b, y in rows:
+            if g == h and a < b:
+                of[a, b].append((x, y))
+    want = {
+        pair: (len(xy), sum(x * y for x, y in xy), sum(x * x for x, _ in xy), sum(y * y for _, y in xy))
+        for pair, xy in of.items() if len(xy) >= min_common
+    }
+    got = pair_statistics(df, "g", "i", "v", min_common, block_items, chunk_groups=20).collect()
+    assert {(a, b): rest for a, b, *rest in map(tuple, got)} == {pair: list(x) for pair, x in want.items()}
+    assert len(got) == len(want)
