@@ -4,9 +4,11 @@ import random
 import statistics
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import pairs
 from marquee.operators.components import connected_components
 from marquee.operators.pairs import pair_statistics
 from marquee.operators.sessions import sessionize
@@ -86,3 +88,22 @@ def test_pair_statistics(spark, block_items, min_common):
     got = pair_statistics(df, "g", "i", "v", min_common, block_items, chunk_groups=20).collect()
     assert {(a, b): rest for a, b, *rest in map(tuple, got)} == {pair: list(x) for pair, x in want.items()}
     assert len(got) == len(want)
+
+
+def test_only_finished_pairs_leave_their_task(spark):
+    df = spark.createDataFrame([(g, i) for g in range(30) for i in range(g % 7)], "g long, i long")
+    plan = pair_statistics(df, "g", "i", min_common=2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
+
+
+def test_pair_statistics_in_slices(monkeypatch):
+    rnd = random.Random(4)
+    rows = sorted({(rnd.randrange(30), rnd.randrange(25)) for _ in range(300)})
+    groups, items = (np.array(c) for c in zip(*rows))
+    block = groups, items, np.ones(len(rows))
+    whole = [np.concatenate(c) for c in zip(*pairs._statistics(block, block, 2, same=True))]
+    monkeypatch.setattr(pairs, "SLICE_MEETINGS", 200)
+    slices = list(pairs._statistics(block, block, 2, same=True))
+    assert len(slices) > 5
+    for one, parts in zip(whole, zip(*slices)):
+        assert np.array_equal(one, np.concatenate(parts))
