@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -143,3 +144,9 @@ def test_a_bad_cell_stops_its_table_and_keeps_the_previous_one(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([*table, {"id": 1, "keywords": "[{'id': 1, 'na"}]), path)
     again = {r[0]: r[1:] for r in jobs.load_tables_strict(spark, delivery, warehouse).collect()}
     assert again["load_keywords"] == (False, 7, "keywords") and again["load_credits"] == first["load_credits"]
+
+
+def test_pairs_of_movies_are_not_shuffled_for_their_sizes(spark):
+    keywords = spark.createDataFrame([(1, [(7, "a")]), (2, [(7, "a")])], "id long, keywords array<struct<id:long,name:string>>")
+    plan = connections.movie_keyword_similarity(keywords)._jdf.queryExecution().executedPlan().toString()
+    assert not {"Join", "Exchange"} & set(re.findall(r"Join|Exchange", plan.split("FlatMapGroupsInArrow")[0]))
