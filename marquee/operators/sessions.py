@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def session_buckets(events: DataFrame, entity: str, time: str, gap: int) -> DataFrame:
-    """One row per (entity, bucket): its rows, last time and the start of its session."""
-    bucketed = events.select(entity, time, F.floor(F.col(time) / gap).alias("_b"))
-    buckets = bucketed.groupBy(entity, "_b").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(time).alias("_first"), F.max(time).alias("_last")
+def session_buckets(events: DataFrame, entity: str, time: str, gap: int, distinct_of: str | None = None) -> DataFrame:
+    """One row per (entity, bucket): its rows, last time, distinct values and the start of its session."""
+    values = F.collect_set(distinct_of) if distinct_of else F.lit(None)
+    buckets = events.groupBy(entity, F.floor(F.col(time) / gap).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(time).alias("_first"), F.max(time).alias("_last"), values.alias("_values")
     )
     w = Window.partitionBy(entity).orderBy("_b")
     prev_b = F.lag("_b").over(w)
@@ -28,11 +28,11 @@ def session_buckets(events: DataFrame, entity: str, time: str, gap: int) -> Data
     starts = (prev_b.isNull()) | (prev_b != F.col("_b") - 1) | (
         F.col("_first") - prev_last > gap
     )
-    flagged = buckets.select(entity, "_b", "_rows", "_last", F.when(starts, F.col("_first")).alias("_s"))
+    flagged = buckets.select(entity, "_b", "_rows", "_last", "_values", F.when(starts, F.col("_first")).alias("_s"))
     carried = F.last("_s", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, 0)
     )
-    return flagged.select(entity, "_b", "_rows", "_last", carried.alias("session_start"))
+    return flagged.select(entity, "_rows", "_last", "_values", carried.alias("session_start"))
 
 
 def sessionize(
@@ -42,19 +42,10 @@ def sessionize(
 
     ``distinct_of`` names a column whose distinct values are counted per session.
     """
-    keyed = events.where(F.col(time).isNotNull()).withColumn(
-        "_b", F.floor(F.col(time) / gap)
+    sessions = session_buckets(events.where(F.col(time).isNotNull()), entity, time, gap, distinct_of)
+    # The buckets' rows lie together by entity, so they are not shuffled again.
+    distinct = F.size(F.array_distinct(F.flatten(F.collect_list("_values")))).cast("long")
+    return sessions.groupBy(entity, "session_start").agg(
+        F.max("_last").alias("session_end"), F.sum("_rows").alias("rows"),
+        *([distinct.alias("distinct_count")] if distinct_of else []),
     )
-    sessions = session_buckets(keyed, entity, time, gap)
-    out = sessions.groupBy(entity, "session_start").agg(
-        F.max("_last").alias("session_end"), F.sum("_rows").alias("rows")
-    )
-    if distinct_of is None:
-        return out
-    members = keyed.select(entity, "_b", distinct_of).distinct().join(
-        sessions.drop("_rows", "_last"), [entity, "_b"]
-    )
-    counts = members.groupBy(entity, "session_start").agg(
-        F.count_distinct(distinct_of).alias("distinct_count")
-    )
-    return out.join(counts, [entity, "session_start"], "left")

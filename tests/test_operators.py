@@ -107,3 +107,9 @@ def test_pair_statistics_in_slices(monkeypatch):
     assert len(slices) > 5
     for one, parts in zip(whole, zip(*slices)):
         assert np.array_equal(one, np.concatenate(parts))
+
+
+def test_sessions_shuffle_events_once_and_their_buckets_once(spark):
+    df = spark.createDataFrame([(1, 0, 5), (1, 10, 6)], "u long, t long, m long")
+    plan = sessionize(df, "u", "t", 1800, distinct_of="m")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
