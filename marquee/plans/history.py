@@ -9,7 +9,7 @@ from marquee import schemas
 from marquee.sources.publish import Warehouse
 
 MOVIE_HISTORY = "movie_history"
-#: Seconds over which one task looks at the ratings of a movie or a user.
+#: Seconds over which one task looks at the ratings of a movie.
 PERIOD = 30 * 86_400
 
 
@@ -62,18 +62,21 @@ def rating_history_features(ratings: DataFrame) -> DataFrame:
     def total(name: str) -> Column:
         return F.coalesce(name, F.lit(0)) + F.coalesce(f"{name}_before", F.lit(0))
 
-    def counted(prefix: str) -> dict[str, tuple[Column, Column]]:
-        return {
-            f"{prefix}_n": (F.count("rating"), F.sum(f"{prefix}_n")),
-            f"{prefix}_sum": (F.sum("rating"), F.sum(f"{prefix}_sum")),
-        }
-
-    rows = _with_past(ratings, "movieid", counted("movie"))
-    rows = _with_past(rows, "userid", counted("user") | {"last": (F.max("timestamp"), F.max("last"))})
+    rows = _with_past(
+        ratings, "movieid", {"n": (F.count("rating"), F.sum("n")), "sum": (F.sum("rating"), F.sum("sum"))}
+    )
+    # Only the totals go on to the users, in the few bytes that they need.
+    rows = rows.select(
+        *ratings.columns, total("n").cast("long").alias("movie_n"), total("sum").cast("decimal(18,1)").alias("movie_sum")
+    )
+    # No user rates nearly as much as a popular movie is rated, so a user's ratings stay together.
+    past = Window.partitionBy("userid").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({
+        "user_n": F.count("rating").over(past), "user_sum": F.sum("rating").over(past), "last": F.max("timestamp").over(past)
+    })
     features = []
     for side in ("movie", "user"):
-        n = total(f"{side}_n")
-        mean = F.when(n > 0, total(f"{side}_sum").cast("double") / n)
-        features += [n.cast("long").alias(f"prior_{side}_ratings"), mean.alias(f"prior_{side}_mean")]
-    idle = F.col("timestamp") - F.coalesce("last", "last_before")
-    return rows.select(*ratings.columns, *features, idle.alias("idle_seconds"))
+        n = F.col(f"{side}_n")
+        mean = F.when(n > 0, F.col(f"{side}_sum").cast("double") / n)
+        features += [n.alias(f"prior_{side}_ratings"), mean.alias(f"prior_{side}_mean")]
+    return rows.select(*ratings.columns, *features, (F.col("timestamp") - F.col("last")).alias("idle_seconds"))

@@ -57,3 +57,10 @@ def test_profile(spark, data_dir):
     r = found["film_links", "movieId"]
     assert (r.min_length, r.min_value, r.max_value) == (None, min(x.movieId for x in links), max(x.movieId for x in links))
     assert abs(r.distinct_values - len(links)) <= 0.05 * len(links)
+
+
+def test_features_shuffle_ratings_once_by_user(spark):
+    ratings = spark.createDataFrame([(1, 2, 5)], "userid int, movieid int, timestamp long")
+    ratings = ratings.selectExpr("userid", "movieid", "cast(3 as decimal(3,1)) rating", "timestamp")
+    plan = history.rating_history_features(ratings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(userid") == 1
