@@ -66,7 +66,8 @@ def read_csv_texts(files: DataFrame, columns: list[str], seen: Observation | Non
     Records with more fields than their header are quarantined with their own text.
     """
     fields = ", ".join(f"`{c}` string" for c in columns)
-    records = files.select("file", "text").mapInArrow(
+    # Grouped, as a task would otherwise take in thousands of whole files at once.
+    records = files.select("file", "text").groupBy("file").applyInArrow(
         _records(columns), f"{fields}, _file string, _record string, _fields int, _expected int"
     )
     over = F.col("_fields") > F.col("_expected")

@@ -150,3 +150,10 @@ def test_pairs_of_movies_are_not_shuffled_for_their_sizes(spark):
     keywords = spark.createDataFrame([(1, [(7, "a")]), (2, [(7, "a")])], "id long, keywords array<struct<id:long,name:string>>")
     plan = connections.movie_keyword_similarity(keywords)._jdf.queryExecution().executedPlan().toString()
     assert not {"Join", "Exchange"} & set(re.findall(r"Join|Exchange", plan.split("FlatMapGroupsInArrow")[0]))
+
+
+def test_tasks_take_in_one_delivered_file_at_a_time(spark):
+    files = spark.createDataFrame([(f"{i}.csv", f"a\n{i}\n") for i in range(5)], "file string, text string")
+    read, _ = read_csv_texts(files, ["a"])
+    assert "FlatMapGroupsInArrow" in read._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["a"] for r in read.collect()) == list("01234")
