@@ -26,8 +26,10 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,37 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNKNOWN_PENALTY = 10.0
 
 
+def _lexicon(ids: dict[str, int]) -> tuple[list[dict[str, int]], list[int], list[tuple[tuple[int, int], ...]]]:
+    """States that read text by characters and know every piece that ends there.
+
+    A state stands for the longest end of the text read that begins a piece. Returned are each
+    state's moves by character, the state of its next shorter end, to fall back on without a
+    move, and the lengths and ids of the pieces that end in it, the longest first.
+    """
+    moves: list[dict[str, int]] = [{}]
+    whole = {}
+    for piece, i in ids.items():
+        state = 0
+        for char in piece:
+            if char not in moves[state]:
+                moves[state][char] = len(moves)
+                moves.append({})
+            state = moves[state][char]
+        whole[state] = ((len(piece), i),)
+    back, ends = [0] * len(moves), [()] * len(moves)
+    reached = deque([0])
+    while reached:
+        state = reached.popleft()
+        for char, after in moves[state].items():
+            shorter = back[state]
+            while shorter and char not in moves[shorter]:
+                shorter = back[shorter]
+            back[after] = moves[shorter].get(char, 0) if state else 0
+            ends[after] = whole.get(after, ()) + ends[back[after]]
+            reached.append(after)
+    return moves, back, ends
+
+
 class Transducer:
     """Normaliser, lexicon and byte fallback of one SentencePiece model."""
 
@@ -60,7 +93,8 @@ class Transducer:
         self.scores = {p.piece: p.score for p in spec.pieces if p.type == _NORMAL}
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == _NORMAL}
         self.pieces = [p.piece for p in spec.pieces]
-        self.longest = max(map(len, self.ids))
+        self.weights = {i: -self.scores[p] for p, i in self.ids.items()}
+        self.lexicon = _lexicon(self.ids)
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == _BYTE}
         self.unknown = next(i for i, p in enumerate(spec.pieces) if p.type == _UNKNOWN)
         self.unknown_weight = _UNKNOWN_PENALTY - min(self.scores.values())
@@ -74,20 +108,23 @@ class Transducer:
         ]
         self.pairs: dict[tuple[int, int], bool] = {}
         self.paths: dict[str, bytes] = {}
+        self.read: tuple[str, list[int], list[int], list[int]] = "", [0], [0], [-1]
 
     def normalised(self, text: str) -> str:
         return self.prefix + text.replace(" ", MARK) if text else ""
 
     def _merged(self, text: str) -> list[str]:
         """Join the best-scored neighbours until none join; the leftmost goes first on ties."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max(
-                ((self.scores.get(a + b, -math.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))),
-            )
-            if score == -math.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(text), self.scores.get
+        gains = [score(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > -math.inf:
+            at = gains.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del gains[at]
+            if at:
+                gains[at - 1] = score(parts[at - 1] + parts[at], -math.inf)
+            if at < len(gains):
+                gains[at] = score(parts[at] + parts[at + 1], -math.inf)
         return parts
 
     def shortest_path(self, text: str) -> list[int]:
@@ -106,15 +143,24 @@ class Transducer:
             end = start
         return out[::-1]
 
+    def _ends(self, text: str) -> Iterator[tuple[tuple[int, int], ...]]:
+        """The lengths and ids of the pieces that end after each character, the longest first."""
+        moves, back, ends = self.lexicon
+        state = 0
+        for char in text:
+            while state and char not in moves[state]:
+                state = back[state]
+            state = moves[state].get(char, 0)
+            yield ends[state]
+
     def _score_path(self, text: str) -> tuple[list[int], list[int]]:
         """Where the last arc into each position starts, and its piece, from left to right."""
         weight, came, last = [0.0], [0], [-1]
-        for end in range(1, len(text) + 1):
+        for end, pieces in enumerate(self._ends(text), 1):
             best, start, piece = math.inf, end - 1, -1
-            for begin in range(max(0, end - self.longest), end):
-                found = text[begin:end]
-                if found in self.ids and (total := weight[begin] - self.scores[found]) < best:
-                    best, start, piece = total, begin, self.ids[found]
+            for length, found in pieces:
+                if (total := weight[end - length] + self.weights[found]) < best:
+                    best, start, piece = total, end - length, found
             if text[end - 1] not in self.ids and (total := weight[end - 1] + self.unknown_weight) < best:
                 best, start, piece = total, end - 1, -1  # the fallback reads this character
             weight.append(best)
@@ -122,38 +168,36 @@ class Transducer:
             last.append(piece)
         return came, last
 
-    def _merge_path(self, text: str) -> tuple[dict[int, int], dict[int, int]]:
-        """The same for weights of nothing and infinity, from right to left.
+    def _merge_path(self, text: str) -> tuple[list[int], list[int]]:
+        """The same for weights of nothing and infinity.
 
         Exactly one finite path leads to each position, so the first arc that may follow it is
-        the right one, and positions that no such path needs are never visited.
+        the right one. Reading resumes where ``text`` departs from the one read before.
         """
-        ids, longest, pairs = self.ids, self.longest, self.pairs
-        came, last = {0: 0}, {0: -1}
-        tried = {}
-        open_ends = [len(text)] if text else []
-        while open_ends:
-            end = open_ends[-1]
-            for begin in range(tried.get(end, max(0, end - longest)), end):
-                found = ids.get(text[begin:end])
-                if found is None:
-                    if begin < end - 1:
-                        continue
-                    found = -1  # the fallback reads this character
-                if begin not in last:
-                    tried[end] = begin
-                    open_ends.append(begin)
-                    break
-                before = last[begin]
-                if found >= 0:
-                    fits = pairs.get((before, found))
-                    if fits is None:
-                        fits = self.follows(before, found)
-                    if not fits:
-                        continue
-                came[end], last[end] = begin, found
-                open_ends.pop()
+        moves, back, ends = self.lexicon
+        before, states, came, last = self.read
+        same = 0
+        for char, other in zip(text, before):
+            if char != other:
                 break
+            same += 1
+        del states[same + 1 :], came[same + 1 :], last[same + 1 :]
+        self.read = text, states, came, last
+        pairs, state = self.pairs, states[same]
+        for end in range(same, len(text)):
+            char = text[end]
+            while state and char not in moves[state]:
+                state = back[state]
+            state = moves[state].get(char, 0)
+            start, piece = end, -1  # the fallback reads a character without a piece
+            for length, found in ends[state]:
+                pair = last[end + 1 - length], found
+                if pairs[pair] if pair in pairs else self.follows(*pair):
+                    start, piece = end + 1 - length, found
+                    break
+            states.append(state)
+            came.append(start)
+            last.append(piece)
         return came, last
 
     def follows(self, left: int, right: int) -> bool:
@@ -185,19 +229,20 @@ def _coded(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = _compiled(model)
         known = machine.paths
-        for batch in by_bytes(batches, "text", 8 << 20):
+        for batch in by_bytes(batches, "text", 2 << 20):
             values, counts, decoded = [], [], []
-            for text in batch.column("text").to_pylist():
-                text = machine.normalised(text or "")
-                parts = PRE_TOKEN.findall(text) if machine.splits else [text]
-                for part in set(parts).difference(known):
-                    known[part] = array("i", machine.shortest_path(part)).tobytes()
+            texts = [machine.normalised(text or "") for text in batch.column("text").to_pylist()]
+            split = [PRE_TOKEN.findall(text) if machine.splits else [text] for text in texts]
+            if len(known) > KEPT:
+                known.clear()
+            # in order, as neighbours begin alike
+            for part in sorted(set(chain.from_iterable(split)).difference(known)):
+                known[part] = array("i", machine.shortest_path(part)).tobytes()
+            for parts in split:
                 ids = b"".join(map(known.__getitem__, parts))
                 values.append(ids)
                 counts.append(len(ids) // 4)
                 decoded.append(machine.decode(np.frombuffer(ids, np.int32).tolist()))
-                if len(known) > KEPT:
-                    known.clear()
             if len(machine.pairs) > KEPT_PAIRS:
                 machine.pairs.clear()
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)

@@ -61,6 +61,21 @@ def test_transducer_agrees_with_the_library(model_file):
         assert weight[0] == pytest.approx(weight[1], abs=1e-3)
 
 
+def test_words_that_begin_alike_share_their_reading(model_file):
+    with open(model_file, "rb") as file:
+        data = file.read()
+    library = sentencepiece.SentencePieceProcessor(model_proto=data)
+    machine = sentencepiece_fst.Transducer(data)
+    words = ["under", "understand", "understanding", "undergo", "under", "u", "", "zürich", "zür☃ich", "understandings"]
+    for word in words:
+        assert machine.shortest_path(machine.normalised(word)) == library.encode(word)
+    moves, _, ends = machine.lexicon
+    state = 0
+    for char in "▁the":
+        state = moves[state][char]
+    assert [machine.pieces[i] for _, i in ends[state]] == [p for p in ("▁the", "the", "he", "e") if p in machine.ids]
+
+
 def test_encoding_and_counts(spark, model_file):
     docs = documents(spark, ODD)
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
