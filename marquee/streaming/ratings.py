@@ -26,7 +26,13 @@ from marquee.sources.tables import KeyedTable
 
 ALL_COLUMNS = ["userid", "movieid", "rating", "timestamp"]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on the executors' disks. Counting its rows would look every new one up a second time,
+#: and a batch uploads what it changed instead of the whole state.
+ROCKSDB = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 #: Micro-batches after which a keyed table's changes are merged into one folder.
 MERGE_EVERY = 50
 
@@ -152,14 +158,16 @@ def dedupe_to_table(stream: DataFrame, target: str, checkpoint: str, once: bool
     Rows seen are kept as keyed state in RocksDB, so a batch costs no scan of earlier ones.
     """
     session = stream.sparkSession
-    before = session.conf.get(STATE_STORE)
-    session.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the setting that it starts with
+    before = {name: session.conf.get(name, None) for name in ROCKSDB}
+    for name, value in ROCKSDB.items():  # a query keeps the settings that it starts with
+        session.conf.set(name, value)
     try:
         fresh = stream.select(*ALL_COLUMNS).dropDuplicates(ALL_COLUMNS)
         w = _start(fresh.writeStream.format("parquet").outputMode("append"), once, checkpoint)
         query = w.start(target)
     finally:
-        session.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            session.conf.unset(name) if value is None else session.conf.set(name, value)
     return _run(query, once)
 
 

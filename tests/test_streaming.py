@@ -72,3 +72,15 @@ def test_restart_and_upserts(spark, scratch):
     assert Counter(map(tuple, deduped.collect())) == Counter(map(tuple, raw.distinct().collect()))
     days = st.read_daily_totals(spark, outs["days"][0]).collect()
     assert len(days) == 1 and days[0]["rows"] == 8
+
+
+def test_batches_store_only_changes_of_the_rows_seen(spark, scratch):
+    raw = f"{scratch}/raw"
+    os.mkdir(raw)
+    _write(raw, "a", [(1, 1, 3.0, 10), (1, 1, 3.0, 10), (1, 1, None, 10), (1, 1, None, 10)])
+    before = {name: spark.conf.get(name, None) for name in st.ROCKSDB}
+    st.dedupe_to_table(st.rating_stream(spark, raw), f"{scratch}/out", f"{scratch}/progress")
+    assert {name: spark.conf.get(name, None) for name in st.ROCKSDB} == before
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+    stored = [name for _, _, names in os.walk(f"{scratch}/progress/state") for name in names]
+    assert any(name.endswith(".changelog") for name in stored)
