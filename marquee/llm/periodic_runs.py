@@ -37,6 +37,8 @@ SHORTEST = 12
 GRAM = 4
 #: Words of a tile between its overlaps; longer for octaves of long periods.
 TILE = 65_536
+#: Bytes of text and words of tiles that a task looks at together; one text or one tile may be larger.
+BLOCK_BYTES, BLOCK_WORDS = 2 << 20, 1 << 19
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 _TILE_SCHEMA = pa.schema(
@@ -81,7 +83,7 @@ def cut_tiles(n: int, tile: int) -> Iterator[tuple[int, int, int, int, int, int]
 
 def _tiles(tile: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", BLOCK_BYTES):
             known: dict[bytes, int] = {}
             place, cuts, words = [], [], []
             for row, text in enumerate(raw_bytes(batch, "text")):
@@ -99,10 +101,10 @@ def _tiles(tile: int):
 
 
 def _packed(batch: pa.RecordBatch, place: list[int], cuts: list[tuple], words: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Batches of tiles, each of about 4 million words or of one tile."""
+    """Batches of tiles, each of ``BLOCK_WORDS`` words at most or of one tile."""
     while place:
         sizes = np.cumsum([len(w) for w in words])
-        stop = max(1, int(np.searchsorted(sizes, 1 << 22, "right")))
+        stop = max(1, int(np.searchsorted(sizes, BLOCK_WORDS, "right")))
         of = pa.array(place[:stop])
         offsets = np.append(0, sizes[:stop]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -195,10 +197,19 @@ def _joined(fragments: np.ndarray) -> np.ndarray:
     return np.column_stack([tile[first], period[first], low[first], (last - far)[np.append(first[1:], len(new)) - 1]])
 
 
-def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of tiles so that each piece holds at most ``BLOCK_WORDS`` words, or one tile."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
+        ends = batch.column("words").offsets.to_numpy()
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_WORDS, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _by_words(batches):
         cuts = np.column_stack([batch.column(c).to_numpy() for c in ("start", "core", "end", "low", "high")])
         lists = batch.column("words")
         offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
@@ -210,6 +221,13 @@ def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _solved_texts(tile: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _solved(_tiles(tile)(batches))
+
+    return run
+
+
 def find_runs(docs: DataFrame, tile: int = TILE) -> DataFrame:
     """(id, digest, runs) of each text with runs; runs holds (start, period, length) in that order.
 
@@ -218,8 +236,7 @@ def find_runs(docs: DataFrame, tile: int = TILE) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"), "text")
     long = F.coalesce(F.length("text") > tile, F.lit(False))  # others are one tile, solved where they are read
     spread = rows.where(long).mapInArrow(_tiles(tile), _TILES).repartition("id", "digest", "low", "start")
-    tiles = rows.where(~long).mapInArrow(_tiles(tile), _TILES).unionByName(spread)
-    fragments = tiles.mapInArrow(_solved, _FRAGMENTS)
+    fragments = rows.where(~long).mapInArrow(_solved_texts(tile), _FRAGMENTS).unionByName(spread.mapInArrow(_solved, _FRAGMENTS))
     order = Window.partitionBy("id", "digest", "period").orderBy("low", "high")
     earlier = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
     parted = fragments.withColumn("new", F.coalesce(F.col("low") > earlier, F.lit(True)).cast("int"))
@@ -234,7 +251,7 @@ def find_runs(docs: DataFrame, tile: int = TILE) -> DataFrame:
 
 
 def _collapsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, "text"):
+    for batch in by_bytes(batches, "text", BLOCK_BYTES):
         texts, totals = [], []
         for text, runs in zip(raw_bytes(batch, "text"), batch.column("runs").to_pylist()):
             words = text.split()

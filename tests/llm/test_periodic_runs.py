@@ -4,7 +4,10 @@ All texts are made up for the tests.
 """
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import periodic_runs
@@ -54,3 +57,24 @@ def test_runs(spark, tile):
 
 def test_description_of_an_empty_table(spark):
     assert periodic_runs.describe_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_memory_does_not_follow_the_batch():
+    """A batch of 3 million words is looked at in pieces, whether it holds texts or tiles."""
+    codes = np.random.default_rng(5).integers(0, 50_000, (3_000, 1_000))
+    texts = pa.array([" ".join(map(str, row)) for row in codes.tolist()])
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, texts], ["id", "digest", "text"])
+    tiles = pa.Table.from_batches(periodic_runs._tiles(periodic_runs.TILE)(iter([batch]))).combine_chunks().to_batches()
+    assert [t.num_rows for t in tiles] == [len(texts)]
+
+    def peak(batches):
+        tracemalloc.start()
+        try:
+            assert sum(b.num_rows for b in periodic_runs._solved(batches)) == 0
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(periodic_runs._tiles(periodic_runs.TILE)(iter([batch]))) < 80 << 20
+    assert peak(iter(tiles)) < 80 << 20
