@@ -7,8 +7,12 @@ vectors by their distance from one of them, the vantage point. A half is skipped
 own distance from the vantage point proves that it lies farther away than the k-th nearest
 vector found so far.
 
-In many dimensions such proofs are rare. ``relax`` multiplies the proven distance: with 1 the
-search is exact, with more it skips halves that probably hold nothing near.
+The length of a query does not change what it finds, so each is given the length of the vectors,
+which brings it closest to what it looks for.
+
+In many dimensions such proofs are rare. ``relax`` multiplies the square of the proven distance,
+which falls as the inner product rises: with 1 the search is exact, with more it skips halves that
+probably hold nothing near.
 
 Queries are dealt into blocks, and each block meets each shard once. Trees and blocks are cut
 to ``BYTES`` of memory each. Scores are sums of products in double precision on the original
@@ -39,6 +43,8 @@ LEAF, STRIP = 64, 2_048
 TRIED, TRIED_ON = 5, 200
 #: Slack for rounding, relative to the squared lengths.
 _SLACK = 1e-9
+#: Squared lengths below this are too imprecise to divide by.
+_LEAST_SQUARE = 1e-280
 
 
 @dataclass
@@ -74,7 +80,7 @@ class Tree:
         node.vantage = max(some[:TRIED], key=lambda v: self._apart(v, some).std())
         apart = self._apart(node.vantage, own)
         half = len(own) // 2
-        ranked = np.argpartition(apart, half)
+        ranked = np.argsort(apart, kind="stable")  # partitions are ordered differently on other processors
         self.order[start:end], apart = own[ranked], apart[ranked]
         for a, b in ((0, half), (half, len(own))):
             node.halves.append((apart[a:b].min(), apart[a:b].max(), self._node(start + a, start + b)))
@@ -85,22 +91,28 @@ class Search:
     """The ``k`` best vectors of a tree for each row of ``queries``."""
 
     def __init__(self, tree: Tree, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, relax: float):
-        self.tree, self.ids, self.queries, self.own, self.relax = tree, ids, queries, own, relax
-        self.squares = (queries * queries).sum(axis=1)
-        self.slack = _SLACK * (self.squares + tree.square)
+        self.tree, self.ids, self.queries, self.own, self.relax = tree, ids, queries, own, np.sqrt(relax)
+        squares = (queries * queries).sum(axis=1)
+        self.slack = _SLACK * (squares + tree.square)
+        precise = np.minimum(squares, tree.square) > _LEAST_SQUARE
+        self.squares = np.where(precise, tree.square, squares)
+        self.scale = np.where(precise, np.sqrt(tree.square) / np.sqrt(np.maximum(squares, _LEAST_SQUARE)), 1.0)
         self.score = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.home = np.zeros(len(queries), np.int64)
         self._go_home(tree.root, np.arange(len(queries)))
         self._visit(tree.root, np.arange(len(queries)))
 
+    def _apart(self, rows: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """Distance of queries, at their new length, from vectors with these inner products."""
+        return np.sqrt(np.maximum(self.squares[rows] + self.tree.square - 2 * self.scale[rows] * inner, 0))
+
     def _distance(self, rows: np.ndarray, vantage: int) -> np.ndarray:
-        inner = self.queries[rows] @ self.tree.x[vantage]
-        return np.sqrt(np.maximum(self.squares[rows] + self.tree.square - 2 * inner, 0))
+        return self._apart(rows, self.queries[rows] @ self.tree.x[vantage])
 
     def _radius(self, rows: np.ndarray) -> np.ndarray:
         """Distance of the k-th best vector so far."""
-        return np.sqrt(np.maximum(self.squares[rows] + self.tree.square - 2 * self.score[rows, -1] + self.slack[rows], 0))
+        return self._apart(rows, self.score[rows, -1] - self.slack[rows])
 
     @staticmethod
     def _gap(half: tuple[float, float, Node], away: np.ndarray) -> np.ndarray:
